@@ -42,8 +42,20 @@ def as_utc_wall(df, name: str) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    """Microseconds since the epoch of a UTC wall-clock ``TIMESTAMP_NTZ``.
+
+    Built from the date and the time fields, which do not depend on the session zone. (``timestampdiff``
+    on ``TIMESTAMP_NTZ`` goes through the session zone and is off by an hour across its clock changes.)
+    """
+    day = F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+    clock_time = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * F.lit(1_000_000)
+    seconds = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return day + clock_time + seconds
+
+
+def minutes_between(earlier: Column, later: Column) -> Column:
+    """Elapsed minutes (fractional) from ``earlier`` to ``later``, negative when ``later`` is earlier."""
+    return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(60_000_000.0)
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -108,8 +120,3 @@ def forecast_lead(start: Column, published: Column) -> Column:
 
 def month_start(ts_or_date: Column) -> Column:
     return F.trunc(F.to_date(ts_or_date), "month")
-
-
-def half_hours_between(first: Column, last: Column) -> Column:
-    """Number of whole half-hours from ``first`` to ``last``."""
-    return F.floor(F.timestamp_diff("MINUTE", first, last) / PERIOD_MINUTES)

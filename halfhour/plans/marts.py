@@ -122,7 +122,7 @@ def demand_forecast_accuracy(
         "start_time", F.col("national_demand").alias("actual")
     )
     pairs = forecasts.join(actual, on="start_time", how="inner")
-    lead = F.timestamp_diff("SECOND", F.col("publish_time"), F.col("start_time")) / 60.0
+    lead = clock.minutes_between(F.col("publish_time"), F.col("start_time"))
     edges = list(lead_edges)
     lo = F.lit(None).cast("int")
     hi = F.lit(None).cast("int")

@@ -128,10 +128,9 @@ def market_price(stg_market_index: DataFrame) -> DataFrame:
     """
     latest = latest_market_index(stg_market_index)
     total = F.sum("volume")
+    weighted = F.sum(F.col("price") * F.col("volume"))
     return latest.groupBy("start_time").agg(
-        F.try_divide(F.sum(F.col("price") * F.col("volume")), F.when(total != 0, total)).cast("double").alias(
-            "market_price"
-        ),
+        (weighted.cast("double") / F.when(total != 0, total).cast("double")).alias("market_price"),
         total.cast("double").alias("total_volume"),
         F.count(F.lit(1)).cast("int").alias("providers"),
     )
@@ -152,7 +151,7 @@ def generation_share(
     )
     renewable = F.when(F.col("fuel").isin(list(fuels)), F.col("fuel_perc")).otherwise(F.lit(0))
     return latest.groupBy(*keys).agg(
-        F.sum(renewable).cast("double").alias("renewable_perc"),
+        F.coalesce(F.sum(renewable), F.lit(0)).cast("double").alias("renewable_perc"),
         F.sum("fuel_perc").cast("double").alias("total_perc"),
         F.count(F.lit(1)).cast("int").alias("fuel_count"),
     )
