@@ -13,9 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfhour.operators import checks
 from halfhour.operators.latest import latest_rows
-from halfhour.plans import marts, revisions, staging
-from halfhour.sources.tables import source_log
+from halfhour.plans import contracts, marts, publish, revisions, staging
+from halfhour.session import fresh_dir
+from halfhour.sources import raw as raw_store
+from halfhour.sources.tables import all_logs, read_table, source_log
 
 # ---------------------------------------------------------------------------------------------- staging
 
@@ -250,3 +253,93 @@ def import_peaks(spark: SparkSession, folder: str) -> DataFrame:
 def outturn_vs_settled_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly reconciliation of two publishers' national demand."""
     return marts.outturn_vs_settled_demand(latest_demand_outturn(spark, folder), settled_demand(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------- data checks
+
+
+def _staged(spark: SparkSession, folder: str, models=None) -> dict[str, DataFrame]:
+    return {m: _stage(spark, folder, m) for m in (models or staging.MODELS)}
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count of every column of every staging table."""
+    return contracts.null_profile(_staged(spark, folder))
+
+
+def grain_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated grain keys per staging table."""
+    return contracts.grain_duplicates(_staged(spark, folder))
+
+
+def accepted_values_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct out-of-list values for each declared enumeration, the spine included."""
+    models = _staged(spark, folder, [m for m in staging.MODELS if contracts.CONTRACTS[m].accepted])
+    models[publish.SPINE_TABLE] = staging.half_hour_spine(spark)
+    return contracts.accepted_values_check(models)
+
+
+def accepted_range_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows outside the declared numeric ranges in the staging tables."""
+    return contracts.accepted_range_check(_staged(spark, folder)).select(
+        "model", "column_name", "lo", "hi", "failures", "status"
+    )
+
+
+def at_least_one_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Fails any staging table with no non-NULL ingested_at."""
+    return contracts.at_least_one_check(_staged(spark, folder))
+
+
+# Range-check failures above this count are errors; fewer only warn.
+RANGE_ERROR_ABOVE = 100
+
+
+def check_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Range-check failures graded: warn on any, error above the limit."""
+    report = accepted_range_check(spark, folder)
+    return checks.check_threshold(report, RANGE_ERROR_ABOVE).select("model", "column_name", "failures", "grade")
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 126 declared checks, run on the stored staging tables and spine, graded pass, warn or error.
+
+    Staging is published first (as a pipeline would before checking it); the checks then read only the
+    columns they need from the stored tables.
+    """
+    paths = publish.publish_staging(spark, all_logs(spark, folder), fresh_dir(spark, "staging"))
+    return contracts.quality_report(publish.read_published(spark, paths))
+
+
+# ------------------------------------------------------------------------------------- sources & sinks
+
+
+def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels every stored response ok, malformed, wrong shape or empty; bad ones go to a quarantine table."""
+    work = fresh_dir(spark, "validation")
+    labelled = publish.label_payloads(all_logs(spark, folder))
+    publish.write_validation(labelled, f"{work}/labels", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/labels").select(*publish.VALIDATION_COLUMNS)
+
+
+def publish_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the nine staging tables and the spine, exposes them by name, and reports their row counts."""
+    paths = publish.publish_staging(spark, all_logs(spark, folder), fresh_dir(spark, "staging"))
+    return publish.row_counts(publish.read_published(spark, paths))
+
+
+def land_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Appends every stored response of the three logs to a partitioned raw store, and returns what landed."""
+    landed = raw_store.land_snapshots(all_logs(spark, folder), fresh_dir(spark, "raw-store"))
+    return landed.select("source", "endpoint", "raw_id", "ingested_at", "ingest_date", "payload")
+
+
+# Endpoint and landing instant read by raw_scan_since.
+SCAN_ENDPOINT = "market-index"
+SCAN_SINCE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def raw_scan_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Market-index responses landed on or after 2026-01-01 UTC, unparsed."""
+    log = read_table(spark, folder, "elexon_raw")
+    return raw_store.scan_since(log, SCAN_ENDPOINT, SCAN_SINCE)
