@@ -120,3 +120,10 @@ def forecast_lead(start: Column, published: Column) -> Column:
 
 def month_start(ts_or_date: Column) -> Column:
     return F.trunc(F.to_date(ts_or_date), "month")
+
+
+def trunc_minute(ts: Column) -> Column:
+    """``ts`` with seconds and fraction dropped, staying ``TIMESTAMP_NTZ`` (``date_trunc`` would return a zoned
+    ``TIMESTAMP``)."""
+    micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return F.timestamp_add("MICROSECOND", -micros, ts)

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfhour.operators import checks
+from halfhour.functions import clock
+from halfhour.operators import checks, intervals
 from halfhour.operators.latest import latest_rows
-from halfhour.plans import contracts, marts, publish, revisions, staging
+from halfhour.plans import contracts, marts, publish, requests, revisions, staging
 from halfhour.session import fresh_dir
 from halfhour.sources import raw as raw_store
 from halfhour.sources.tables import all_logs, read_table, source_log
@@ -343,3 +344,52 @@ def raw_scan_since(spark: SparkSession, folder: str) -> DataFrame:
     """Market-index responses landed on or after 2026-01-01 UTC, unparsed."""
     log = read_table(spark, folder, "elexon_raw")
     return raw_store.scan_since(log, SCAN_ENDPOINT, SCAN_SINCE)
+
+
+# ------------------------------------------------------------------------------------ request planning
+
+# Longest request a publisher accepts when chunking a London-day span, in minutes (14 days).
+SPAN_CHUNK_MINUTES = 14 * 24 * 60
+
+
+def _spans(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "backfill_spans")
+
+
+def split_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each requested span's London range cut into 14-day chunks; reversed spans are set aside as rejected."""
+    spans = _spans(spark, folder)
+    rejected = intervals.reversed_ranges(spans, "first_date", "last_date")
+    rejected.write.parquet(fresh_dir(spark, "rejected-spans"))
+    ranged = intervals.local_day_span(spans.where(F.col("first_date") <= F.col("last_date")), "first_date", "last_date")
+    chunks = intervals.split_ranges(ranged.select("span_id", "utc_start", "utc_end"), "utc_start", "utc_end", SPAN_CHUNK_MINUTES)
+    return chunks.select("span_id", "chunk_no", "chunk_start", "chunk_end")
+
+
+def expand_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per date of each requested span; reversed spans are set aside as rejected."""
+    spans = _spans(spark, folder)
+    intervals.reversed_ranges(spans, "first_date", "last_date").write.parquet(fresh_dir(spark, "rejected-spans"))
+    return intervals.expand_dates(spans.select("span_id", "first_date", "last_date"), "first_date", "last_date").select(
+        "span_id", "day"
+    )
+
+
+def local_day_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Each span of London dates as its UTC instant range and length in hours."""
+    spans = _spans(spark, folder).where(F.col("first_date") <= F.col("last_date"))
+    ranged = intervals.local_day_span(spans, "first_date", "last_date")
+    hours = ((clock.epoch_micros(F.col("utc_end")) - clock.epoch_micros(F.col("utc_start"))) / 3_600_000_000).cast("int")
+    return ranged.select("span_id", "utc_start", "utc_end", hours.alias("hours"))
+
+
+def backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every history request for the requested spans, per endpoint, within each publisher's limits."""
+    return requests.backfill_requests(_spans(spark, folder), read_table(spark, folder, "endpoint_catalogue"))
+
+
+def revision_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scheduler tick's requests: latest windows and revision sweeps."""
+    return requests.revision_requests(
+        read_table(spark, folder, "refresh_runs"), read_table(spark, folder, "endpoint_catalogue")
+    )
