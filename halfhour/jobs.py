@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halfhour.functions import clock
 from halfhour.operators import checks, intervals
 from halfhour.operators.latest import latest_rows
-from halfhour.plans import contracts, marts, publish, requests, revisions, staging
+from halfhour.plans import contracts, marts, profiling, publish, requests, revisions, staging
 from halfhour.session import fresh_dir
 from halfhour.sources import raw as raw_store
 from halfhour.sources.tables import all_logs, read_table, source_log
@@ -393,3 +393,106 @@ def revision_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.revision_requests(
         read_table(spark, folder, "refresh_runs"), read_table(spark, folder, "endpoint_catalogue")
     )
+
+
+# ------------------------------------------------------------------------------------------- profiling
+
+
+def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive half-hours where the national carbon forecast is missing or NULL."""
+    return profiling.coverage_gaps(latest_national_intensity(spark, folder))
+
+
+def revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Imbalance values per half-hour collapsed into versions with when each was current."""
+    return profiling.revision_history(stg_elexon_imbalance(spark, folder))
+
+
+def late_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, revised imbalance half-hours and those revised more than seven days late."""
+    return profiling.late_revisions(revision_history(spark, folder))
+
+
+def publication_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay from a half-hour's end to its first published value, for three measures."""
+    return profiling.publication_latency(
+        {
+            ("stg_ci_national", "intensity_actual"): stg_ci_national(spark, folder),
+            ("stg_elexon_imbalance", "system_buy_price"): stg_elexon_imbalance(spark, folder),
+            ("stg_elexon_demand_outturn", "national_demand"): stg_elexon_demand_outturn(spark, folder),
+        }
+    )
+
+
+def run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, the poller's runs, errors, durations and longest pause; unparsable lines set aside."""
+    lines = read_table(spark, folder, "probe_log").select("line").distinct()
+    parsed = profiling.parse_run_log(lines)
+    parsed.where(~F.col("parsed")).select("line").write.parquet(fresh_dir(spark, "run-log-rejects"))
+    return profiling.run_audit(parsed.where(F.col("parsed")))
+
+
+def stale_feed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more consecutive identical responses of one endpoint."""
+    return profiling.stale_feed_runs(all_logs(spark, folder))
+
+
+def duplicate_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per endpoint, responses, distinct payloads, double-landed copies and bytes."""
+    return profiling.duplicate_responses(all_logs(spark, folder))
+
+
+def distinct_payloads_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per endpoint and month, responses and an estimate of distinct payloads."""
+    return profiling.distinct_payloads_approx(all_logs(spark, folder))
+
+
+def forecast_revision_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how far national carbon forecasts moved between first and last known value."""
+    return profiling.forecast_revision_drift(stg_ci_national(spark, folder))
+
+
+# The staging model that shows what each endpoint delivered.
+ENDPOINT_MODELS = {
+    ("carbon_intensity", "national"): "stg_ci_national",
+    ("carbon_intensity", "generation"): "stg_ci_national_generation",
+    ("carbon_intensity", "regional"): "stg_ci_regional",
+    ("elexon", "imbalance"): "stg_elexon_imbalance",
+    ("elexon", "market-index"): "stg_elexon_market_index",
+    ("elexon", "demand-forecast"): "stg_elexon_demand_forecast",
+    ("elexon", "demand-outturn"): "stg_elexon_demand_outturn",
+    ("neso", "demand"): "stg_neso",
+}
+
+
+def _endpoint_rows(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    parts = [
+        _stage(spark, folder, model).select(F.lit(src).alias("source"), F.lit(ep).alias("endpoint"), *cols)
+        for (src, ep), model in ENDPOINT_MODELS.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def endpoint_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per endpoint, the last response stored and the oldest and newest half-hour delivered."""
+    return profiling.endpoint_freshness(all_logs(spark, folder), _endpoint_rows(spark, folder, "start_time"))
+
+
+def missing_history_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of whole UTC dates with no staged data per endpoint, to be fetched again."""
+    return profiling.missing_history_spans(_endpoint_rows(spark, folder, "settlement_date"))
+
+
+def local_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """London-clock days of the demand feed without exactly their 46, 48 or 50 periods."""
+    return profiling.local_day_completeness(source_log(spark, folder, "neso"))
+
+
+def half_hour_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The half-hour star fact, stored partitioned by settlement date and read back."""
+    path = fresh_dir(spark, "half-hour-fact")
+    publish.write_table(half_hour_fact_frame(spark, folder), path, partition_by="settlement_date")
+    return spark.read.parquet(path).select(*marts.FACT_COLUMNS)
