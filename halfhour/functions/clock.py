@@ -65,10 +65,24 @@ def from_epoch_micros(micros: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """Publisher instant text to UTC wall-clock time; NULL when it does not parse.
 
-    Accepts ``2025-07-01T00:30Z`` (no seconds) as well as seconds, fractions and any offset. A plain cast
-    would reject the first form.
+    Accepts ``2025-07-01T00:30Z`` (no seconds) as well as seconds, fractions and any offset. The fast ISO cast
+    handles the common forms once seconds are inserted where missing; only text it rejects goes through the
+    pattern-based parser.
     """
-    return utc_wall(F.try_to_timestamp(text, F.lit(INSTANT_PATTERN)))
+    no_seconds = (F.length(text) == 17) & (F.substring(text, 17, 1) == F.lit("Z"))
+    iso = F.when(no_seconds, F.concat(F.substring(text, 1, 16), F.lit(":00Z"))).otherwise(text)
+    fast = iso.try_cast("timestamp")
+    return utc_wall(F.coalesce(fast, F.try_to_timestamp(text, F.lit(INSTANT_PATTERN))))
+
+
+def interval_minutes(interval: Column) -> Column:
+    """A day-time interval as (fractional) minutes."""
+    return (
+        F.extract(F.lit("DAY"), interval) * 1440
+        + F.extract(F.lit("HOUR"), interval) * 60
+        + F.extract(F.lit("MINUTE"), interval)
+        + F.extract(F.lit("SECOND"), interval) / 60
+    ).cast("double")
 
 
 def plus_minutes(ts: Column, minutes) -> Column:

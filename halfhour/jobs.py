@@ -496,3 +496,29 @@ def half_hour_fact(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "half-hour-fact")
     publish.write_table(half_hour_fact_frame(spark, folder), path, partition_by="settlement_date")
     return spark.read.parquet(path).select(*marts.FACT_COLUMNS)
+
+
+# --------------------------------------------------------------------------------- further questions
+
+
+def fuel_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean national generation share per fuel, from the newest known mixes."""
+    stg = stg_ci_national_generation(spark, folder)
+    keys = ["start_time", "fuel"]
+    latest = latest_rows(stg.select(*keys, "ingested_at", "fuel_perc"), keys, ties=["fuel_perc"])
+    return marts.fuel_mix_daily(latest)
+
+
+def imbalance_direction_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, imbalance prices when the system was short, long or balanced."""
+    return marts.imbalance_direction_prices(latest_imbalance(spark, folder))
+
+
+def interconnector_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean settled flow per interconnector and UTC settlement period."""
+    return marts.interconnector_profile(settled_demand(spark, folder))
+
+
+def regional_forecast_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and region, how far regional carbon forecasts moved between first and last known value."""
+    return profiling.regional_forecast_drift(stg_ci_regional(spark, folder))

@@ -122,7 +122,8 @@ def demand_forecast_accuracy(
         "start_time", F.col("national_demand").alias("actual")
     )
     pairs = forecasts.join(actual, on="start_time", how="inner")
-    lead = clock.minutes_between(F.col("publish_time"), F.col("start_time"))
+    # The stored lead is an aggregate output, so filtering on it cannot be pushed below the resolution step.
+    lead = clock.interval_minutes(F.col("forecast_lead"))
     edges = list(lead_edges)
     lo = F.lit(None).cast("int")
     hi = F.lit(None).cast("int")
@@ -567,3 +568,36 @@ def outturn_vs_settled_demand(outturn: DataFrame, settled: DataFrame) -> DataFra
         F.avg(F.abs("diff")).alias("mean_abs_diff"),
         F.max(F.abs("diff")).alias("max_abs_diff"),
     )
+
+
+def fuel_mix_daily(latest_mix: DataFrame) -> DataFrame:
+    """Per UTC date and fuel: half-hours with a share and the mean share, from the newest known national mix."""
+    return latest_mix.groupBy(clock.utc_date(F.col("start_time")).alias("settlement_date"), "fuel").agg(
+        F.count("fuel_perc").alias("periods"), F.avg(F.col("fuel_perc").cast("double")).alias("mean_perc")
+    )
+
+
+def imbalance_direction_prices(imbalance: DataFrame) -> DataFrame:
+    """Per month and direction of the system imbalance, the number of half-hours and the mean prices.
+
+    ``short`` when the net imbalance volume is positive (the system needed energy), ``long`` when negative,
+    ``balanced`` at zero.
+    """
+    niv = F.col("net_imbalance_volume")
+    direction = F.when(niv > 0, "short").when(niv < 0, "long").otherwise("balanced")
+    rows = imbalance.where(niv.isNotNull())
+    return rows.groupBy(clock.month_start(F.col("start_time")).alias("month"), direction.alias("direction")).agg(
+        F.count(F.lit(1)).alias("periods"),
+        F.avg(F.col("system_buy_price").cast("double")).alias("mean_buy_price"),
+        F.avg(F.col("system_sell_price").cast("double")).alias("mean_sell_price"),
+        F.avg(niv.cast("double")).alias("mean_volume"),
+    )
+
+
+def interconnector_profile(settled: DataFrame) -> DataFrame:
+    """The typical day of each link: mean settled flow (MW, import positive) per UTC settlement period."""
+    rows = settled.where(is_settled(F.col("forecast_actual_indicator"))).select("settlement_period", *FLOW_COLUMNS)
+    long = rows.unpivot("settlement_period", FLOW_COLUMNS, "link", "flow").where(F.col("flow").isNotNull())
+    return long.groupBy("link", "settlement_period").agg(
+        F.count(F.lit(1)).alias("periods"), F.avg(F.col("flow").cast("double")).alias("mean_flow")
+    )

@@ -285,3 +285,16 @@ def local_day_completeness(neso_raw: DataFrame) -> DataFrame:
     return per.where((F.col("seen") != F.col("expected")) | (F.col("out_of_range") > 0)).select(
         "local_date", "expected", "seen", "out_of_range"
     )
+
+
+def regional_forecast_drift(stg_regional: DataFrame) -> DataFrame:
+    """Per month and region: how far each half-hour's regional forecast moved from first to last known value."""
+    rows = stg_regional.where(F.col("intensity_forecast").isNotNull())
+    fl = first_and_last(rows, ["start_time", "region_id"], "ingested_at", "intensity_forecast")
+    drift = F.col("last_value") - F.col("first_value")
+    return fl.groupBy(clock.month_start(F.col("start_time")).alias("month"), "region_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(drift != 0, 1)).alias("changed"),
+        F.avg(F.abs(drift)).alias("mean_abs_drift"),
+        F.max(F.abs(drift)).cast("int").alias("max_abs_drift"),
+    )

@@ -60,9 +60,25 @@ def raw_frame(log: DataFrame, source: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins a batch scan over the session's cores when it yields fewer partitions than that.
+
+    Parsing a multi-megabyte payload is the costliest step per row, and a log stored as a few large files
+    (one row group each) would otherwise be parsed by a handful of tasks. A large log already has many
+    more partitions than cores and is left as it is, so nothing is shuffled at scale. Filters above the
+    repartition are still pushed down to the scan.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, path: str, source: str) -> DataFrame:
     """Read one publisher's response log from Parquet as a raw frame."""
-    return raw_frame(spark.read.parquet(path), source)
+    return raw_frame(spread(spark.read.parquet(path)), source)
 
 
 def read_logs(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
