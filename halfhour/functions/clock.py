@@ -12,6 +12,8 @@ has 48 of them. Publishers that number periods on the London clock (46, 48 or 50
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
@@ -141,3 +143,13 @@ def trunc_minute(ts: Column) -> Column:
     ``TIMESTAMP``)."""
     micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
     return F.timestamp_add("MICROSECOND", -micros, ts)
+
+
+def utc_literal(instant) -> Column:
+    """A Python datetime as a UTC wall-clock ``TIMESTAMP_NTZ`` literal (aware values are converted to UTC).
+
+    Built from text: a naive ``datetime`` literal would be interpreted in a time zone on its way in.
+    """
+    if instant.tzinfo is not None:
+        instant = instant.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")

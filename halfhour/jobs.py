@@ -88,7 +88,7 @@ NATIONAL_AS_OF = dt.datetime(2025, 6, 1, 0, 0, 0)
 
 def latest_national_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """National carbon intensity per half-hour as it was known at 2025-06-01 00:00 UTC."""
-    as_of = F.lit(NATIONAL_AS_OF).cast("timestamp_ntz")
+    as_of = clock.utc_literal(NATIONAL_AS_OF)
     return revisions.latest_national_intensity(stg_ci_national(spark, folder), as_of=as_of)
 
 

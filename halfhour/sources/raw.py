@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from halfhour.functions.clock import as_utc_wall
+from halfhour.functions.clock import as_utc_wall, utc_literal
 
 # Publisher name and the file name of its response log.
 LOGS = {"carbon_intensity": "ci_raw", "elexon": "elexon_raw", "neso": "neso_raw"}
@@ -107,10 +107,7 @@ def scan_since(
         if since.tzinfo is None:
             raise ValueError("since must be timezone-aware")
         ts_type = df.schema["ingested_at"].dataType.simpleString()
-        if ts_type == "timestamp_ntz":
-            bound = F.lit(since.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-        else:
-            bound = F.lit(since)
+        bound = utc_literal(since) if ts_type == "timestamp_ntz" else F.lit(since)
         df = df.where(F.col("ingested_at") >= bound)
     id_col = "raw_id" if "raw_id" in df.columns else "id"
     return df.select(
@@ -163,7 +160,5 @@ def read_store(
         df = df.where(F.col("endpoint") == F.lit(endpoint))
     if since is not None:
         utc = since.astimezone(dt.timezone.utc)
-        df = df.where(F.col("ingest_date") >= F.lit(utc.date())).where(
-            F.col("ingested_at") >= F.lit(utc.replace(tzinfo=None)).cast("timestamp_ntz")
-        )
+        df = df.where(F.col("ingest_date") >= F.lit(utc.date())).where(F.col("ingested_at") >= utc_literal(utc))
     return df.select("source", "endpoint", "raw_id", "ingested_at", "ingest_date", "payload", "landing_run")
