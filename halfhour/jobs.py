@@ -494,7 +494,8 @@ def local_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def half_hour_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The half-hour star fact, stored partitioned by settlement date and read back."""
     path = fresh_dir(spark, "half-hour-fact")
-    publish.write_table(half_hour_fact_frame(spark, folder), path, partition_by="settlement_date")
+    # One row per half-hour: each date holds 48 rows, so a hash repartition by date cannot skew.
+    publish.write_table(half_hour_fact_frame(spark, folder), path, partition_by="settlement_date", rows_per_value_bounded=True)
     return spark.read.parquet(path).select(*marts.FACT_COLUMNS)
 
 

@@ -7,6 +7,7 @@ so downstream queries read only the columns and dates they need.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,9 +93,19 @@ def ok_only(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("status") == "ok")
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Writes ``df`` as Parquet, rebalanced on the partition column so a hot date is split across files."""
-    if partition_by:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, rows_per_value_bounded: bool = False) -> None:
+    """Writes ``df`` as Parquet, optionally partitioned by one column.
+
+    By default the rows are rebalanced on the partition column: adaptive execution sizes the write tasks from
+    the real data and splits a value holding a large share of the rows (a date re-fetched over and over)
+    across several tasks. When every value is known to hold a bounded number of rows (a fact table with 48
+    half-hours per date), a plain hash repartition over the session's cores is used instead, which keeps
+    small tables from being written by a single task.
+    """
+    if partition_by and rows_per_value_bounded:
+        n = df.sparkSession.sparkContext.defaultParallelism
+        df.repartition(n, partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+    elif partition_by:
         df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
@@ -106,17 +117,22 @@ SPINE_TABLE = "dim_settlement_period"
 def publish_staging(spark: SparkSession, raw: DataFrame, folder: str) -> dict[str, str]:
     """Builds and stores the nine staging tables (partitioned by settlement date) and the spine.
 
-    Returns the path of each stored table, keyed by model name, and registers each as a temporary view
-    under that name so it can be queried with SQL.
+    The ten writes are independent Spark jobs and are submitted together, so small tables do not wait on
+    each other. Returns the path of each stored table, keyed by model name, and registers each as a temporary
+    view under that name so it can be queried with SQL.
     """
-    paths: dict[str, str] = {}
-    for model in staging.MODELS:
-        path = f"{folder}/{model}"
-        write_table(staging.stage(model, raw), path, partition_by="settlement_date")
-        paths[model] = path
-    spine_path = f"{folder}/{SPINE_TABLE}"
-    write_table(staging.half_hour_spine(spark), spine_path)
-    paths[SPINE_TABLE] = spine_path
+    paths = {model: f"{folder}/{model}" for model in staging.MODELS}
+    paths[SPINE_TABLE] = f"{folder}/{SPINE_TABLE}"
+
+    def write(model: str) -> None:
+        if model == SPINE_TABLE:
+            write_table(staging.half_hour_spine(spark), paths[model])
+        else:
+            write_table(staging.stage(model, raw), paths[model], partition_by="settlement_date")
+
+    with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+        for done in [pool.submit(write, m) for m in paths]:
+            done.result()
     for model, path in paths.items():
         spark.read.parquet(path).createOrReplaceTempView(model)
     return paths
