@@ -153,3 +153,8 @@ def utc_literal(instant) -> Column:
     if instant.tzinfo is not None:
         instant = instant.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_bucket(ts: Column) -> Column:
+    """Whole hours since the epoch: a fine, order-preserving bucket for sequences of landed responses."""
+    return F.floor(epoch_micros(ts) / F.lit(3_600_000_000)).cast("long")

@@ -1,8 +1,9 @@
 """Source profiling: how complete, how timely, how often revised and how repetitive each feed is.
 
 Ordered questions (gaps, versions, pauses, unchanged runs) use :mod:`halfhour.operators.sequences`, which
-partitions each series by date and stitches the date boundaries through a per-date summary, so neither a long
-series nor a hot key lands whole in one task. Payload comparisons use a SHA-256 digest of the text, so
+partitions each series into time buckets (the hour of landing for response logs, the date for the half-hour
+timeline) and stitches the bucket boundaries through a per-bucket summary, so neither a long series nor a hot
+key lands whole in one task. Payload comparisons use a SHA-256 digest of the text, so
 shuffles carry 32 bytes per response instead of the response itself.
 """
 
@@ -68,7 +69,9 @@ def revision_history(stg_imbalance: DataFrame, values: list[str] = IMBALANCE_VAL
     ``known_to`` is when the next version was first seen.
     """
     rows = stg_imbalance.select("start_time", "ingested_at", *values)
-    numbered = run_numbers(rows, ["start_time"], ["ingested_at", *values], values, F.to_date("ingested_at"), name="version_no")
+    numbered = run_numbers(
+        rows, ["start_time"], ["ingested_at", *values], values, clock.hour_bucket(F.col("ingested_at")), name="version_no"
+    )
     versions = numbered.groupBy("start_time", "version_no").agg(
         F.min("ingested_at").alias("known_from"),
         F.count(F.lit(1)).alias("copies"),
@@ -159,7 +162,7 @@ def run_audit(parsed: DataFrame) -> DataFrame:
         ["source"],
         ["logged_at"],
         ["logged_at"],
-        F.to_date("logged_at"),
+        clock.hour_bucket(F.col("logged_at")),
     )
     pause = (clock.epoch_micros(F.col("logged_at")) - clock.epoch_micros(F.col("prev_logged_at"))) / F.lit(1_000_000.0)
     return paired.groupBy("source").agg(
@@ -178,7 +181,7 @@ def stale_feed_runs(raw: DataFrame, min_responses: int = 3) -> DataFrame:
     """Runs of at least ``min_responses`` consecutive responses of one endpoint with byte-identical payloads."""
     rows = raw.select("source", "endpoint", "raw_id", "ingested_at", payload_digest().alias("digest"))
     numbered = run_numbers(
-        rows, ["source", "endpoint"], ["ingested_at", "raw_id"], ["digest"], F.to_date("ingested_at")
+        rows, ["source", "endpoint"], ["ingested_at", "raw_id"], ["digest"], clock.hour_bucket(F.col("ingested_at"))
     )
     runs = numbered.groupBy("source", "endpoint", "run_no").agg(
         F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"), F.count(F.lit(1)).alias("responses")
