@@ -303,13 +303,10 @@ def check_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All 126 declared checks, run on the stored staging tables and spine, graded pass, warn or error.
-
-    Staging is published first (as a pipeline would before checking it); the checks then read only the
-    columns they need from the stored tables.
-    """
-    paths = publish.publish_staging(spark, all_logs(spark, folder), fresh_dir(spark, "staging"))
-    return contracts.quality_report(publish.read_published(spark, paths))
+    """All 126 declared checks on the staging models and the spine, graded pass, warn or error."""
+    models = _staged(spark, folder)
+    models[publish.SPINE_TABLE] = staging.half_hour_spine(spark)
+    return contracts.quality_report(models)
 
 
 # ------------------------------------------------------------------------------------- sources & sinks

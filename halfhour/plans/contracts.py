@@ -4,9 +4,9 @@ Each model declares: a grain that must be unique, a column that must hold at lea
 must not be NULL (some only warn), inclusive numeric ranges and accepted values. There are 126 checks in
 all, 14 of them warn-only. A check fails with a count; ``pass`` at zero, otherwise its severity.
 
-Every report here is built from one global aggregate per model (all row rules fused) plus one ``groupBy``
-per unique key, then unpivoted into rows, so checking a model costs about two scans of it whatever the
-number of columns checked.
+The full report checks each model in one pass: a ``groupBy`` on its grain carries every row rule as a
+counter, and a global aggregate sums them (enumerations add one aggregate). Results are unpivoted into rows,
+so the cost does not grow with the number of columns checked.
 """
 
 from __future__ import annotations
@@ -190,32 +190,45 @@ def _rows(model: str, one_row: DataFrame, specs: list[tuple[str, str | None, Col
 
 
 def model_checks(model: str, df: DataFrame, contract: ModelContract) -> DataFrame:
-    """All declared checks of one model: one fused aggregate for row rules, one ``groupBy`` per unique key."""
-    aggs: list[Column] = []
-    specs: list[tuple[str, str | None, Column, str]] = []
-
-    def add(alias: str, agg: Column, check: str, col: str | None, severity: str, failures: Column | None = None):
-        aggs.append(agg.alias(alias))
-        specs.append((check, col, F.col(alias) if failures is None else failures, severity))
+    """All declared checks of one model, in as few passes over it as possible.
 
-    if contract.at_least_one:
-        c = contract.at_least_one
-        add("alo", F.count(c), "at_least_one", c, "error", F.when(F.col("alo") == 0, 1).otherwise(0))
+    With a grain, one ``groupBy`` on it carries every row rule as a per-group counter and a second, global
+    aggregate adds them up, so NULL counts, range failures, at-least-one and duplicate grain groups all come
+    from one pass (combined map-side). Enumerations need the values themselves and take one more aggregate.
+    The spine's single-column keys each take their own ``groupBy``.
+    """
+    rules: list[tuple[str, Column, str, str, str]] = []
     for i, c in enumerate(contract.not_null):
-        add(f"nn{i}", count_where(F.col(c).isNull()), "not_null", c, "error")
+        rules.append((f"nn{i}", F.col(c).isNull(), "not_null", c, "error"))
     for i, c in enumerate(contract.warn_if_null):
-        add(f"wn{i}", count_where(F.col(c).isNull()), "not_null", c, "warn")
+        rules.append((f"wn{i}", F.col(c).isNull(), "not_null", c, "warn"))
     for i, (c, (lo, hi)) in enumerate(contract.ranges.items()):
-        add(f"rg{i}", count_where(range_failure(c, lo, hi)), "accepted_range", c, "error")
-    for i, (c, values) in enumerate(contract.accepted.items()):
-        add(f"av{i}", distinct_outside(F.col(c), values), "accepted_values", c, "error")
-    parts = [_rows(model, df.agg(*aggs), specs)]
-    keys = ([("unique_combination", ",".join(contract.grain), contract.grain)] if contract.grain else []) + [
-        ("unique", c, [c]) for c in contract.unique
-    ]
-    for check, label, key in keys:
-        dup = duplicate_groups(df, key)
-        parts.append(_rows(model, dup, [(check, label, F.col("groups"), "error")]))
+        rules.append((f"rg{i}", range_failure(c, lo, hi), "accepted_range", c, "error"))
+    specs: list[tuple[str, str | None, Column, str]] = []
+    if contract.grain:
+        groups = df.groupBy(*contract.grain).agg(
+            F.count(F.lit(1)).alias("_n"), *[count_where(cond).alias(a) for a, cond, *_ in rules]
+        )
+        alo = contract.at_least_one
+        one = groups.agg(
+            F.coalesce(F.sum(F.when(F.col(alo).isNotNull(), F.col("_n"))), F.lit(0)).alias("alo") if alo else F.lit(1).alias("alo"),
+            count_where(F.col("_n") > 1).alias("dup"),
+            *[F.coalesce(F.sum(a), F.lit(0)).alias(a) for a, *_ in rules],
+        )
+        specs.append(("unique_combination", ",".join(contract.grain), F.col("dup"), "error"))
+    else:
+        one = df.agg(F.lit(1).alias("alo"), *[count_where(cond).alias(a) for a, cond, *_ in rules])
+    if contract.at_least_one:
+        specs.append(("at_least_one", contract.at_least_one, F.when(F.col("alo") == 0, 1).otherwise(0), "error"))
+    specs += [(check, col, F.col(a), severity) for a, _, check, col, severity in rules]
+    parts = [_rows(model, one, specs)]
+    if contract.accepted:
+        enums = df.agg(*[distinct_outside(F.col(c), v).alias(f"av{i}") for i, (c, v) in enumerate(contract.accepted.items())])
+        parts.append(
+            _rows(model, enums, [("accepted_values", c, F.col(f"av{i}"), "error") for i, c in enumerate(contract.accepted)])
+        )
+    for c in contract.unique:
+        parts.append(_rows(model, duplicate_groups(df, [c]), [("unique", c, F.col("groups"), "error")]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
