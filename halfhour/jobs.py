@@ -313,10 +313,14 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Labels every stored response ok, malformed, wrong shape or empty; bad ones go to a quarantine table."""
+    """Labels every stored response ok, malformed, wrong shape or empty.
+
+    Bad responses go to a quarantine table with their label; the ok ones are written as the accepted raw
+    responses that staging reads next.
+    """
     work = fresh_dir(spark, "validation")
     labelled = publish.label_payloads(all_logs(spark, folder))
-    publish.write_validation(labelled, f"{work}/labels", f"{work}/quarantine")
+    publish.write_validation(labelled, f"{work}/labels", f"{work}/quarantine", f"{work}/accepted")
     return spark.read.parquet(f"{work}/labels").select(*publish.VALIDATION_COLUMNS)
 
 

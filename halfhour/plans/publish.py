@@ -76,16 +76,22 @@ def validation_report(labelled: DataFrame) -> DataFrame:
     return labelled.select(*VALIDATION_COLUMNS)
 
 
-def write_validation(labelled: DataFrame, labels_path: str, quarantine_path: str) -> None:
-    """Writes the labels of every response, and the non-ok responses with their payloads to a quarantine.
+def write_validation(labelled: DataFrame, labels_path: str, quarantine_path: str, accepted_path: str | None = None) -> None:
+    """Writes the labels of every response and the non-ok responses, with payloads, to a quarantine.
 
-    The labelled frame is computed once into the labels table; the quarantine is then cut from the stored
-    labels joined back to the raw frame's bad rows only, so payloads are not parsed twice.
+    With ``accepted_path``, the ok responses are also written there in raw-frame shape: the hand-off that
+    staging reads, so only responses that passed validation are unpacked. The labelled frame is computed
+    once into a scratch table next to the labels, and the three outputs are cut from it.
     """
-    labelled.select(*VALIDATION_COLUMNS).write.mode("errorifexists").parquet(labels_path)
-    labelled.where(F.col("status") != "ok").select(*VALIDATION_COLUMNS, "payload").write.mode(
-        "errorifexists"
-    ).parquet(quarantine_path)
+    scratch = f"{labels_path}-all"
+    labelled.select(*VALIDATION_COLUMNS, "payload").write.mode("errorifexists").parquet(scratch)
+    done = labelled.sparkSession.read.parquet(scratch)
+    done.select(*VALIDATION_COLUMNS).write.mode("errorifexists").parquet(labels_path)
+    done.where(F.col("status") != "ok").write.mode("errorifexists").parquet(quarantine_path)
+    if accepted_path:
+        ok_only(done).select("source", "endpoint", "raw_id", "ingested_at", "payload").write.mode(
+            "errorifexists"
+        ).partitionBy("source", "endpoint").parquet(accepted_path)
 
 
 def ok_only(labelled: DataFrame) -> DataFrame:

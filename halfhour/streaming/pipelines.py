@@ -199,7 +199,8 @@ def stream_latest(
 def stream_validate(
     spark: SparkSession, landings: dict[str, str], folder: str, max_files_per_trigger: int | None = None
 ) -> tuple[str, str]:
-    """Labels every response as it lands; appends labels and the non-ok responses (the quarantine).
+    """Labels every response as it lands; appends labels, the non-ok responses (the quarantine) and the ok
+    responses in raw-frame shape (``<folder>/accepted``, what staging reads).
 
     One query per publisher log. Each micro-batch writes under ``batch=<source>-<id>`` folders, overwritten
     if the batch is replayed, so every response is labelled exactly once. Returns the labels and quarantine
@@ -214,7 +215,13 @@ def stream_validate(
             scratch = f"{folder}/scratch/{source}-{batch_id}"
             labelled.select(*publish.VALIDATION_COLUMNS, "payload", "batch").write.mode("overwrite").parquet(scratch)
             done = spark.read.parquet(scratch)
-            for path, rows in ((labels, done.drop("payload")), (quarantine, done.where(F.col("status") != "ok"))):
+            accepted = publish.ok_only(done).select("source", "endpoint", "raw_id", "ingested_at", "payload", "batch")
+            outputs = (
+                (labels, done.drop("payload")),
+                (quarantine, done.where(F.col("status") != "ok")),
+                (f"{folder}/accepted", accepted),
+            )
+            for path, rows in outputs:
                 rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
         q = (

@@ -124,3 +124,17 @@ def test_quality_report_has_every_declared_check(spark, folder):
     assert sum(1 for r in rows if r.severity == "warn") == 14
     national_alo = [r for r in rows if r.model == "stg_ci_national" and r.check_name == "at_least_one"]
     assert national_alo[0].status == "pass"
+
+
+def test_staging_from_accepted_responses_loses_nothing(spark, folder, tmp_path):
+    from halfhour.plans import publish, staging
+    from halfhour.sources.tables import all_logs
+
+    labelled = publish.label_payloads(all_logs(spark, folder))
+    publish.write_validation(labelled, str(tmp_path / "labels"), str(tmp_path / "quarantine"), str(tmp_path / "accepted"))
+    accepted = spark.read.parquet(str(tmp_path / "accepted"))
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == len(BAD_PAYLOADS)
+    for model in staging.MODELS:
+        want = getattr(jobs, model)(spark, folder)
+        got = staging.stage(model, accepted).select(*want.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, model
