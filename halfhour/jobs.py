@@ -524,3 +524,13 @@ def interconnector_profile(spark: SparkSession, folder: str) -> DataFrame:
 def regional_forecast_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per month and region, how far regional carbon forecasts moved between first and last known value."""
     return profiling.regional_forecast_drift(stg_ci_regional(spark, folder))
+
+
+def embedded_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, error of the embedded wind and solar forecasts against the settled figures."""
+    return marts.embedded_forecast_accuracy(stg_neso(spark, folder))
+
+
+def price_spread_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date, the lowest and highest imbalance price and their spread."""
+    return marts.price_spread_daily(latest_imbalance(spark, folder))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfhour.functions import clock
+from halfhour.operators.latest import latest_rows
 from halfhour.operators.stats import correlation_and_slope, error_metrics
 from halfhour.plans.revisions import is_settled
 from halfhour.plans.staging import FLOW_COLUMNS
@@ -601,3 +602,38 @@ def interconnector_profile(settled: DataFrame) -> DataFrame:
     return long.groupBy("link", "settlement_period").agg(
         F.count(F.lit(1)).alias("periods"), F.avg(F.col("flow").cast("double")).alias("mean_flow")
     )
+
+
+def embedded_forecast_accuracy(stg_neso: DataFrame) -> DataFrame:
+    """Per month: how far the demand feed's embedded wind and solar forecasts were from the settled figures.
+
+    Per half-hour, the forecast is the newest 'F' row and the outcome the newest settled row ('A' or no flag);
+    half-hours with both are compared. Error is forecast minus outcome, in MW.
+    """
+    flag = F.col("forecast_actual_indicator")
+    cols = ["start_time", "ingested_at", "embedded_wind_generation", "embedded_solar_generation"]
+    forecast = latest_rows(stg_neso.where(flag == "F").select(*cols), ["start_time"])
+    settled = latest_rows(stg_neso.where(is_settled(flag)).select(*cols), ["start_time"])
+    pairs = forecast.alias("f").join(settled.alias("a"), on="start_time", how="inner")
+    wind = error_metrics(F.col("f.embedded_wind_generation"), F.col("a.embedded_wind_generation"))
+    solar = error_metrics(F.col("f.embedded_solar_generation"), F.col("a.embedded_solar_generation"))
+    return pairs.groupBy(clock.month_start(F.col("start_time")).alias("month")).agg(
+        wind[0].alias("n_wind"),
+        wind[1].alias("wind_bias"),
+        wind[2].alias("wind_mae"),
+        solar[0].alias("n_solar"),
+        solar[1].alias("solar_bias"),
+        solar[2].alias("solar_mae"),
+    )
+
+
+def price_spread_daily(imbalance: DataFrame) -> DataFrame:
+    """Per UTC date: lowest and highest system buy price and their spread, the value of shifting energy in time."""
+    rows = imbalance.where(F.col("system_buy_price").isNotNull())
+    p = F.col("system_buy_price").cast("double")
+    return rows.groupBy("settlement_date").agg(
+        F.count(F.lit(1)).alias("periods"),
+        F.min(p).alias("min_price"),
+        F.max(p).alias("max_price"),
+        (F.max(p) - F.min(p)).alias("spread"),
+    )
