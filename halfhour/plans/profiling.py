@@ -38,9 +38,8 @@ def coverage_gaps(national: DataFrame, value: str = "intensity_forecast", origin
     """
     origin_ts = F.lit(origin).cast("timestamp_ntz")
     present = national.where(F.col(value).isNotNull() & (F.col("start_time") >= origin_ts)).select("start_time")
-    first = national.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0).select(
-        clock.plus_minutes(origin_ts, -clock.PERIOD_MINUTES).alias("start_time")
-    )
+    # The opening sentinel does not depend on the data; with no input rows it pairs with nothing.
+    first = national.sparkSession.range(1).select(clock.plus_minutes(origin_ts, -clock.PERIOD_MINUTES).alias("start_time"))
     last = national.agg(clock.period_end(F.max("start_time")).alias("start_time")).where(
         F.col("start_time").isNotNull() & (F.col("start_time") > origin_ts)
     )

@@ -30,7 +30,7 @@ def requirements(name: str) -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The reference query ``name`` with everything it requires inlined, as one statement."""
+    """Reference SQL ``name`` with every statement it requires inlined, as one statement."""
     order: list[str] = []
 
     def visit(n: str) -> None:
