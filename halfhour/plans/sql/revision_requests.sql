@@ -4,10 +4,16 @@ WITH r AS (
            date_trunc('minute', as_of AT TIME ZONE 'UTC') AS now_min,
            CAST(as_of AT TIME ZONE 'Europe/London' AS DATE) AS today
     FROM refresh_runs
+), c AS (
+    SELECT DISTINCT ON (source, endpoint) * FROM endpoint_catalogue
+), plan AS (
+    SELECT 'latest' AS mode, * FROM c
+    UNION ALL SELECT 'daily', * FROM c WHERE sweep_hours IS NOT NULL OR daily_sweep_dates IS NOT NULL
+    UNION ALL SELECT 'weekly', * FROM c WHERE weekly_sweep_dates IS NOT NULL
 ), j AS (
-    SELECT r.*, c.source, c.endpoint, c.request_kind, c.latest_window, c.sweep_hours, c.daily_sweep_dates,
-           c.weekly_sweep_dates
-    FROM r CROSS JOIN (SELECT DISTINCT ON (source, endpoint) * FROM endpoint_catalogue) c
+    SELECT r.*, p.source, p.endpoint, p.request_kind, p.latest_window, p.sweep_hours, p.daily_sweep_dates,
+           p.weekly_sweep_dates
+    FROM r JOIN plan p ON p.mode = r.mode
 ), dated AS (
     SELECT *, CASE WHEN mode = 'latest' AND latest_window = 'yesterday_today' AND request_kind = 'date' THEN 2
                    WHEN mode = 'daily' AND request_kind = 'date' THEN daily_sweep_dates

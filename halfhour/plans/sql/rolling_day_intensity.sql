@@ -1,8 +1,7 @@
 -- requires: latest_national_intensity
-SELECT a.start_time,
-       CAST(count(coalesce(b.intensity_actual, b.intensity_forecast)) AS INTEGER) AS n,
-       avg(coalesce(b.intensity_actual, b.intensity_forecast)) AS mean_24h
-FROM latest_national_intensity a
-LEFT JOIN latest_national_intensity b
-  ON b.start_time > a.start_time - INTERVAL 24 HOUR AND b.start_time <= a.start_time
-GROUP BY a.start_time
+-- Trailing 24 hours by time, not by row count: the frame is every start_time in (t - 24h, t].
+SELECT start_time,
+       CAST(count(coalesce(intensity_actual, intensity_forecast)) OVER w AS INTEGER) AS n,
+       avg(coalesce(intensity_actual, intensity_forecast)) OVER w AS mean_24h
+FROM latest_national_intensity
+WINDOW w AS (ORDER BY start_time RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW)
