@@ -105,10 +105,11 @@ def half_hour_fact(
     return fact.select(*FACT_COLUMNS)
 
 
-def carbon_forecast_accuracy(national: DataFrame) -> DataFrame:
-    """Per UTC date: n, bias, MAE, RMSE and MAPE of forecast minus actual over half-hours that have both."""
+def carbon_forecast_accuracy(national: DataFrame, by: Sequence[str | Column] = ("settlement_date",)) -> DataFrame:
+    """n, bias, MAE, RMSE and MAPE of forecast minus actual over half-hours that have both, per ``by``
+    (the UTC date by default; pass ``settlement_period`` for the error by time of day)."""
     pairs = national.where(F.col("intensity_forecast").isNotNull() & F.col("intensity_actual").isNotNull())
-    return pairs.groupBy("settlement_date").agg(*error_metrics(F.col("intensity_forecast"), F.col("intensity_actual")))
+    return pairs.groupBy(*by).agg(*error_metrics(F.col("intensity_forecast"), F.col("intensity_actual")))
 
 
 # Lead-time bucket edges in minutes; the last bucket is open-ended.
@@ -237,23 +238,25 @@ def daily_profile(national: DataFrame, price: DataFrame) -> DataFrame:
     )
 
 
-def imbalance_drivers(fact: DataFrame) -> DataFrame:
-    """Per month: correlation and least-squares slope of the system buy price on demand and on renewables."""
+def imbalance_drivers(fact: DataFrame, by: Sequence[str | Column] | None = None) -> DataFrame:
+    """Correlation and least-squares slope of the system buy price on demand and on renewables, per month
+    (or per ``by``)."""
     y = F.col("system_buy_price")
     rows = fact.where(y.isNotNull()).withColumn("month", clock.month_start(F.col("settlement_date")))
-    return rows.groupBy("month").agg(
+    return rows.groupBy(*(by or ["month"])).agg(
         *correlation_and_slope(y, F.col("outturn_demand"), "demand"),
         *correlation_and_slope(y, F.col("renewable_perc"), "renewables"),
     )
 
 
-def import_share(settled: DataFrame) -> DataFrame:
-    """Per month: gross and net interconnector imports against national demand, over settled half-hours.
+def import_share(settled: DataFrame, by: Sequence[str | Column] | None = None) -> DataFrame:
+    """Gross and net interconnector imports against national demand over settled half-hours, per month (or
+    per ``by``).
 
     ``scottish_transfer`` is internal and excluded; a NULL link counts as 0.
     """
     rows = settled.where(is_settled(F.col("forecast_actual_indicator")) & F.col("national_demand").isNotNull())
-    per = rows.groupBy(clock.month_start(F.col("settlement_date")).alias("month")).agg(
+    per = rows.groupBy(*(by or [clock.month_start(F.col("settlement_date")).alias("month")])).agg(
         F.count(F.lit(1)).alias("n_periods"),
         F.sum(gross_import()).cast("double").alias("gross_import"),
         F.sum(gross_export()).cast("double").alias("gross_export"),
@@ -261,8 +264,9 @@ def import_share(settled: DataFrame) -> DataFrame:
     )
     demand = F.when(F.col("demand") != 0, F.col("demand"))
     net = F.col("gross_import") - F.col("gross_export")
+    keys = [c for c in per.columns if c not in ("n_periods", "gross_import", "gross_export", "demand")]
     return per.select(
-        "month",
+        *keys,
         "n_periods",
         "gross_import",
         "gross_export",

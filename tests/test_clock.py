@@ -55,3 +55,17 @@ def test_epoch_micros_is_exact_across_a_session_clock_change(spark):
     df = spark.createDataFrame([("2025-03-09 01:30:00", "2025-03-09 02:30:00")], "a string, b string")
     row = df.select(clock.minutes_between(F.col("a").cast("timestamp_ntz"), F.col("b").cast("timestamp_ntz")).alias("m")).first()
     assert row.m == 60
+
+
+def test_local_periods_are_one_to_one_and_contiguous(spark):
+    # Every London day of 2024-2026, every period it has: starts are distinct and exactly 30 minutes apart.
+    days = spark.range(0, 3 * 366).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    days = days.where(F.col("d") < F.lit("2027-01-01").cast("date"))
+    span = clock.epoch_micros(clock.local_midnight(F.date_add("d", 1))) - clock.epoch_micros(clock.local_midnight(F.col("d")))
+    periods = days.withColumn("n", (span / 1_800_000_000).cast("int")).select("d", "n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("p"))
+    starts = periods.select(clock.epoch_micros(clock.local_period_start(F.col("d"), F.col("p"))).alias("t"))
+    stats = starts.agg(F.count("t").alias("rows"), F.count_distinct("t").alias("distinct"), F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    assert stats.rows == stats.distinct
+    assert (stats.hi - stats.lo) // 1_800_000_000 + 1 == stats.rows
+    counts = {r.n for r in periods.select("n").distinct().collect()}
+    assert counts == {46, 48, 50}
