@@ -135,6 +135,15 @@ LATEST_TABLES = {
     "latest_national_intensity": LatestTable(
         "stg_ci_national", revisions.latest_national_intensity, revisions.LATEST_NATIONAL_COLUMNS
     ),
+    "latest_regional_intensity": LatestTable(
+        "stg_ci_regional", revisions.latest_regional_intensity, revisions.LATEST_REGIONAL_COLUMNS
+    ),
+    "latest_demand_outturn": LatestTable(
+        "stg_elexon_demand_outturn", revisions.latest_demand_outturn, revisions.LATEST_OUTTURN_COLUMNS
+    ),
+    "latest_demand_forecast": LatestTable(
+        "stg_elexon_demand_forecast", revisions.latest_demand_forecast, revisions.LATEST_FORECAST_COLUMNS
+    ),
     "settled_demand": LatestTable("stg_neso", _settled_state, revisions.SETTLED_COLUMNS, _settled_publish),
     "market_price": LatestTable(
         "stg_elexon_market_index",

@@ -35,6 +35,9 @@ def _land_in_reverse(spark, folder, table, landing, batches=2):
         ("latest_imbalance", "elexon", "elexon_raw", revisions.LATEST_IMBALANCE_COLUMNS),
         ("settled_demand", "neso", "neso_raw", revisions.SETTLED_COLUMNS),
         ("market_price", "elexon", "elexon_raw", ["start_time", "market_price", "total_volume", "providers"]),
+        ("latest_regional_intensity", "carbon_intensity", "ci_raw", revisions.LATEST_REGIONAL_COLUMNS),
+        ("latest_demand_forecast", "elexon", "elexon_raw", revisions.LATEST_FORECAST_COLUMNS),
+        ("latest_demand_outturn", "elexon", "elexon_raw", revisions.LATEST_OUTTURN_COLUMNS),
     ],
 )
 def test_latest_tables_equal_batch(spark, folder, tmp_path, table, source, log, columns):
