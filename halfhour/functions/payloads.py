@@ -61,7 +61,3 @@ def as_int(text: Column) -> Column:
 
 def as_decimal(text: Column) -> Column:
     return text.try_cast(DECIMAL)
-
-
-def as_text(text: Column) -> Column:
-    return text

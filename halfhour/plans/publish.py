@@ -72,10 +72,6 @@ def label_payloads(raw: DataFrame) -> DataFrame:
     )
 
 
-def validation_report(labelled: DataFrame) -> DataFrame:
-    return labelled.select(*VALIDATION_COLUMNS)
-
-
 def write_validation(labelled: DataFrame, labels_path: str, quarantine_path: str, accepted_path: str | None = None) -> None:
     """Writes the labels of every response and the non-ok responses, with payloads, to a quarantine.
 

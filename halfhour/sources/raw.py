@@ -31,8 +31,6 @@ LOGS = {"carbon_intensity": "ci_raw", "elexon": "elexon_raw", "neso": "neso_raw"
 # The NESO log has a single feed; it is labelled with this endpoint name.
 NESO_ENDPOINT = "demand"
 
-RAW_COLUMNS = ["source", "endpoint", "raw_id", "ingested_at", "payload"]
-
 # Fixed schema of the landed raw store. Partition columns come last, as Spark reads them back.
 STORE_SCHEMA = StructType(
     [

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfhour.sources.raw import LOGS, read_log
+from halfhour.sources.raw import LOGS, read_log, read_logs
 
 
 def table_path(folder: str, name: str) -> str:
@@ -27,8 +27,4 @@ def source_log(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
 def all_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The three response logs as one raw frame."""
-    frames = [source_log(spark, folder, s) for s in LOGS]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return read_logs(spark, {source: table_path(folder, table) for source, table in LOGS.items()})
