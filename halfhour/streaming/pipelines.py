@@ -155,15 +155,21 @@ LATEST_TABLES = {
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, spec: LatestTable, state_path: str, out_path: str, scratch: str, batch_id: int) -> None:
-    """Merges one micro-batch of staged rows into a latest-value table, rewriting only the dates it touches."""
-    resolved = spec.resolve(batch)
+    """Merges one micro-batch of staged rows into a latest-value table, rewriting only the dates it touches.
+
+    The batch is resolved once and kept for the two uses below (the dates it touches, which prune the read
+    of the stored state through dynamic partition pruning, and the merge itself).
+    """
+    batch_latest = spec.resolve(batch).persist()
+    resolved = batch_latest
     current = read_table_or_none(spark, state_path)
     if current is not None:
-        touched = F.broadcast(resolved.select("settlement_date").distinct())
+        touched = F.broadcast(batch_latest.select("settlement_date").distinct())
         prior = current.join(touched, on="settlement_date", how="left_semi").select(*spec.columns)
-        resolved = spec.resolve(prior.unionByName(resolved.select(*spec.columns)))
+        resolved = spec.resolve(prior.unionByName(batch_latest.select(*spec.columns)))
     merged_path = f"{scratch}/batch={batch_id}"
     resolved.select(*spec.columns).write.mode("overwrite").parquet(merged_path)
+    batch_latest.unpersist()
     merged = spark.read.parquet(merged_path)
     writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("settlement_date")
     writer.parquet(state_path)
