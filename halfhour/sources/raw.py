@@ -59,17 +59,18 @@ def raw_frame(log: DataFrame, source: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robins a batch scan over the session's cores when it yields fewer partitions than that.
+    """Round-robins a batch scan over the session's cores when it would keep at most a quarter of them busy.
 
     Parsing a multi-megabyte payload is the costliest step per row, and a log stored as a few large files
-    (one row group each) would otherwise be parsed by a handful of tasks. A large log already has many
-    more partitions than cores and is left as it is, so nothing is shuffled at scale. Filters above the
-    repartition are still pushed down to the scan.
+    (one row group each) would otherwise be parsed by a handful of tasks. A log whose splits already occupy
+    a good share of the cores is left as it is: the gain would not pay for shuffling its payloads, and a
+    large log has far more splits than cores anyway. Filters above the repartition are still pushed down
+    to the scan.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 4 <= cores:
         return df.repartition(cores)
     return df
 
