@@ -34,9 +34,8 @@ def array_of(struct: StructType) -> ArrayType:
     return ArrayType(struct)
 
 
-def record_array(payload: Column, path: list[str], element: StructType) -> Column:
-    """The array of records at ``path`` (keys from the root), or NULL when absent, null or not an array."""
-    schema: StructType | ArrayType = array_of(element)
+def _at(payload: Column, path: list[str], leaf: StructType | ArrayType) -> Column:
+    schema: StructType | ArrayType = leaf
     for key in reversed(path):
         schema = StructType([StructField(key, schema)])
     parsed = F.from_json(payload, schema)
@@ -45,6 +44,18 @@ def record_array(payload: Column, path: list[str], element: StructType) -> Colum
     return parsed
 
 
+def record_array(payload: Column, path: list[str], element: StructType) -> Column:
+    """The array of records at ``path`` (keys from the root), or NULL when absent, null or not an array.
+
+    Every element gives one record. The typed parse covers the usual payload in one pass; when it fails as
+    a whole (an element that is not an object, say), the elements are read as text and parsed one by one,
+    so the others keep their values and the odd one gives a record of NULLs.
+    """
+    typed = _at(payload, path, array_of(element))
+    texts = _at(payload, path, ArrayType(StringType()))
+    return F.coalesce(typed, F.transform(texts, lambda e: F.from_json(e, element)))
+
+
 def record_array_or_object(payload: Column, key: str, element: StructType) -> Column:
     """Records under ``key`` when it holds either an array of objects or one object.
 

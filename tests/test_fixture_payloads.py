@@ -138,3 +138,13 @@ def test_staging_from_accepted_responses_loses_nothing(spark, folder, tmp_path):
         want = getattr(jobs, model)(spark, folder)
         got = staging.stage(model, accepted).select(*want.columns)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, model
+
+
+def test_an_odd_element_keeps_the_rest_of_its_response(spark, tmp_path):
+    # A made-up response whose record array holds one element that is not an object.
+    odd = ("carbon_intensity", "national", "2025-07-05T00:30:00Z",
+           '{"data":[5,{"from":"2025-07-05T00:00Z","to":"2025-07-05T00:30Z","intensity":{"forecast":90,"actual":null,"index":"low"}}]}')
+    folder = str(write_folder(spark, tmp_path, [odd]))
+    rows = jobs.stg_ci_national(spark, folder).collect()
+    assert len(rows) == 2
+    assert sorted(r.intensity_forecast for r in rows if r.intensity_forecast is not None) == [90]
