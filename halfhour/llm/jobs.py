@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfhour.llm import decontamination, exact_dedup, language_id, main_text, mixing, sharding, url_filter, warc
+from halfhour.llm import decontamination, exact_dedup, language_id, main_text, mixing, near_dedup, sharding, url_filter, warc
 from halfhour.session import fresh_dir
 from halfhour.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return main_text.extract(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, by their sets of word pairs."""
+    return near_dedup.near_copies(read_table(spark, folder, "documents"), width=2)

@@ -86,10 +86,10 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
         if end - start >= width:
             sets.append(np.unique(joined[start : end - width + 1]))
         elif end > start:
-            whole = np.uint64(end - start)
+            whole = np.array([end - start], np.uint64)
             for word in words[start:end]:
-                whole = mix(np.array([whole * _BASE + word]))[0]
-            sets.append(np.array([whole]))
+                whole = mix(whole * _BASE + word)
+            sets.append(whole)
         else:
             sets.append(np.empty(0, np.uint64))
     return sets
