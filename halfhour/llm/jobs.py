@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfhour.llm import decontamination, exact_dedup, language_id, main_text, mixing, near_dedup, sharding, url_filter, warc
+from halfhour.llm import context_tree, decontamination, exact_dedup, language_id, main_text, mixing, near_dedup, sharding, url_filter, warc
 from halfhour.session import fresh_dir
 from halfhour.sources.tables import read_table
 
@@ -94,3 +94,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, by their sets of word pairs."""
     return near_dedup.near_copies(read_table(spark, folder, "documents"), width=2)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a language model learned from four fifths of them."""
+    return context_tree.score(read_table(spark, folder, "documents"), language_id.held_out(1, 5))
