@@ -32,7 +32,7 @@ BATCH = 32
 # A pair is dropped when the probability that it is similar enough falls below this.
 MISS = 0.001
 # Documents compared with each other in one go.
-BLOCK_GUESTS, BLOCK_MEMBERS = 256, 2048
+BLOCK_GUESTS, BLOCK_MEMBERS = 256, 512
 
 _random = np.random.default_rng(7)
 _MASKS = _random.integers(0, 2**32, BAND_ROWS * BANDS, dtype=np.uint32)
@@ -117,7 +117,7 @@ def _profile(width: int):
 
 
 def _similar(guest: tuple, members: list[tuple], similarity: float, least: list[int]) -> Iterator[int]:
-    """Positions of the members that are similar enough to the guest and not yet in its component."""
+    """Members that are similar enough to the guest: one position for each component other than its own."""
     at = np.array([n for n, member in enumerate(members) if member[1] != guest[1]], int)
     if not len(at):
         return
@@ -136,11 +136,12 @@ def _similar(guest: tuple, members: list[tuple], similarity: float, least: list[
     shared = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
     common = np.add.reduceat(shared.astype(int), np.r_[0, np.cumsum(sizes)][:-1])
     # A tolerance for the threshold's rounding: both sides are far from each other otherwise.
-    yield from at[common >= similarity * (len(mine) + sizes - common) - 1e-9]
+    linked = at[common >= similarity * (len(mine) + sizes - common) - 1e-9]
+    yield from {members[n][1]: n for n in linked}.values()
 
 
 def confirm(groups: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between each group's guests and its members, unless they are in one component already.
+    """Links ``a, b`` between components: those of each group's guests and of its members that are similar enough.
 
     ``groups`` has ``host`` (the group), ``doc_id``, ``component`` and ``guest``; ``profiles`` the documents' signatures and sets.
     Large groups are cut into blocks of guests and of members, and every block of one meets every block of the other.
@@ -184,7 +185,7 @@ def confirm(groups: DataFrame, profiles: DataFrame, similarity: float) -> DataFr
                 guests += rows[start:members_from]
                 members = rows[members_from:end]
                 for guest in guests:
-                    links += [(guest[0], members[n][0]) for n in _similar(guest, members, similarity, least)]
+                    links += [(guest[1], members[n][1]) for n in _similar(guest, members, similarity, least)]
             yield pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
     return (
@@ -196,24 +197,26 @@ def confirm(groups: DataFrame, profiles: DataFrame, similarity: float) -> DataFr
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``doc_id, component`` of every document in ``links``: the smallest id it is connected with.
+    """``doc_id, component`` of every document in ``links`` (``a, b``): the smallest id it is connected with.
 
-    Each round every document takes the smallest label among its neighbours and then that label's own label, so the
-    number of rounds grows with the logarithm of a component's width.
+    Each round every document joins its smallest neighbour, and only the links between different groups go on, so
+    the links shrink quickly and the number of rounds grows with the logarithm of a component's width.
     """
-    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = saved(both.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
+    edges = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    found = None
     while True:
-        near = both.join(labels, F.col("b") == F.col("doc_id")).groupBy("a").agg(F.min("component").alias("near"))
-        lowered = saved(
-            labels.join(near, F.col("doc_id") == F.col("a")).select("doc_id", F.col("component").alias("old"), F.least("component", "near").alias("label")),
-            "labels",
-        )
-        jump = lowered.select(F.col("doc_id").alias("label"), F.col("label").alias("component"))
-        labels = saved(lowered.join(jump, "label").select("doc_id", "component", "old"), "labels")
-        if not labels.where("component != old").limit(1).count():
-            return labels.select("doc_id", "component")
-        labels = labels.drop("old")
+        near = edges.select(F.col("a").alias("id"), F.col("a").alias("near")).union(edges.select("b", "a"))
+        joined = saved(near.groupBy("id").agg(F.min("near").alias("near")), "joined")
+        if found is None:
+            found = joined.select(F.col("id").alias("doc_id"), F.col("near").alias("component"))
+        else:
+            moved = found.join(joined, F.col("component") == F.col("id"), "left")
+            found = saved(moved.select("doc_id", F.coalesce("near", "component").alias("component")), "found")
+        low, high = (joined.select(F.col("id").alias(end), F.col("near").alias(f"{end}_near")) for end in ("a", "b"))
+        between = edges.join(low, "a").join(high, "b").where("a_near != b_near")
+        edges = saved(between.select(F.least("a_near", "b_near").alias("a"), F.greatest("a_near", "b_near").alias("b")).distinct(), "links")
+        if not edges.limit(1).count():
+            return found
 
 
 def near_copies(docs: DataFrame, width: int = 5, similarity: float = SIMILARITY) -> DataFrame:
@@ -270,9 +273,10 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = SIMILARITY)
         .union(guests.select(member("host", "doc_id", "component", False)))
         .union(hosted.select(member("host", "doc_id", "component", False)))
     )
-    found = components(links.union(saved(confirm(rest, profiles, similarity), "other-links")))
+    merged = components(saved(confirm(rest, profiles, similarity), "other-links")).toDF("component", "component_id")
+    found = placed.join(merged, "component", "left").select("doc_id", F.coalesce("component_id", "component").alias("component_id"))
     groups = saved(
-        classes.select("set_key", "doc_id").join(found, "doc_id", "left").select("set_key", F.coalesce("component", "doc_id").alias("component_id")),
+        classes.select("set_key", "doc_id").join(found, "doc_id", "left").select("set_key", F.coalesce("component_id", "doc_id").alias("component_id")),
         "components",
     )
     result = sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
