@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfhour.llm.shingles import slices, word_hashes
-from halfhour.llm.store import CAPITALS, SPACES, saved
+from halfhour.llm.store import CAPITALS, SPACES, bucketed, saved
 
 # Bytes of context. A key holds a context and the byte after it; words have negative keys.
 DEPTH = 5
@@ -139,7 +139,8 @@ def _weigh(top_keys: np.ndarray, top_counts: np.ndarray) -> Callable[[Iterator[p
                 mix = np.where(np.isnan(chance), own, weight * own + (1 - weight) * chance)
                 chance = np.where(top.seen[depth][at], mix, np.nan)
             total += np.log10(np.where(np.isnan(chance), 0.5, chance))
-        yield pd.DataFrame({"key": keys, "value": total})
+        # Single precision is enough for a term and leaves less to send.
+        yield pd.DataFrame({"key": keys, "value": total.astype(np.float32).astype(np.float64)})
 
     return weigh
 
@@ -153,11 +154,13 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     texts every byte decision is even. Other columns are ignored.
     """
     plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{SPACES}]+", " "))
-    texts = saved(
+    # A scan task's documents are a chunk, so each task writes a single bucket.
+    texts = bucketed(
         docs.select(
             F.spark_partition_id().alias("chunk"), "doc_id", held_out.alias("held_out"), F.translate(plain, CAPITALS, CAPITALS.lower()).alias("text")
         ),
         "texts",
+        "chunk",
     )
     asked = saved(texts.select("chunk", "held_out", "text").mapInPandas(_gather, "chunk int, key long, n long"), "asked")
     totals = saved(asked.groupBy("key").agg(F.sum("n").alias("n")), "totals")

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 # Texts are hashed in slices of about this many bytes, which bounds a task's memory whatever its texts' length.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _random = np.random.default_rng(20240101)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
