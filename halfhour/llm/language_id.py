@@ -20,7 +20,7 @@ BUCKETS = 1 << 16
 # Training reads at most about this many texts of each language, drawn by hash; every drawn text is read whole.
 TEXTS_PER_LANGUAGE = 5000
 # Characters scored at a time, which bounds a task's memory.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 UNKNOWN = "und"
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 # Text held by one task of the second pass.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 32 << 20
 
 
 def _shuffler(shards: int, rows: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
