@@ -73,7 +73,8 @@ def parse_instant(text: Column) -> Column:
     """
     no_seconds = (F.length(text) == 17) & (F.substring(text, 17, 1) == F.lit("Z"))
     iso = F.when(no_seconds, F.concat(F.substring(text, 1, 16), F.lit(":00Z"))).otherwise(text)
-    fast = iso.try_cast("timestamp")
+    # Without an offset the cast would read the text in the session's zone.
+    fast = F.when(iso.endswith("Z") | iso.rlike(r"T.*[+-]\d\d:?\d\d$"), iso.try_cast("timestamp"))
     return utc_wall(F.coalesce(fast, F.try_to_timestamp(text, F.lit(INSTANT_PATTERN))))
 
 

@@ -228,7 +228,7 @@ def model_checks(model: str, df: DataFrame, contract: ModelContract) -> DataFram
             _rows(model, enums, [("accepted_values", c, F.col(f"av{i}"), "error") for i, c in enumerate(contract.accepted)])
         )
     for c in contract.unique:
-        parts.append(_rows(model, duplicate_groups(df, [c]), [("unique", c, F.col("groups"), "error")]))
+        parts.append(_rows(model, duplicate_groups(df.where(F.col(c).isNotNull()), [c]), [("unique", c, F.col("groups"), "error")]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -101,12 +101,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, rows_
     By default the rows are rebalanced on the partition column: adaptive execution sizes the write tasks from
     the real data and splits a value holding a large share of the rows (a date re-fetched over and over)
     across several tasks. When every value is known to hold a bounded number of rows (a fact table with 48
-    half-hours per date), a plain hash repartition over the session's cores is used instead, which keeps
+    half-hours per date), a plain hash repartition is used instead, which keeps
     small tables from being written by a single task.
     """
     if partition_by and rows_per_value_bounded:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        df.repartition(n, partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        df.repartition(partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     elif partition_by:
         df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     else:
@@ -136,25 +135,22 @@ def publish_staging(spark: SparkSession, raw: DataFrame, folder: str) -> dict[st
         for done in [pool.submit(write, m) for m in paths]:
             done.result()
     for model, path in paths.items():
-        spark.read.parquet(path).createOrReplaceTempView(model)
+        _stored(spark, model, path).createOrReplaceTempView(model)
     return paths
 
 
 def read_published(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     """The stored tables, with columns in model order (partition columns move back into place)."""
-    out = {}
-    for model, path in paths.items():
-        df = spark.read.parquet(path)
-        if model in staging.MODELS:
-            order = _model_columns(spark, model)
-            df = df.select(*order)
-        out[model] = df
-    return out
+    return {model: _stored(spark, model, path) for model, path in paths.items()}
 
 
-def _model_columns(spark: SparkSession, model: str) -> list[str]:
+def _stored(spark: SparkSession, model: str, path: str) -> DataFrame:
+    """One stored table, read with its model's schema: a model without rows has no file to infer it from."""
+    if model not in staging.MODELS:
+        return spark.read.parquet(path)
     empty = spark.createDataFrame([], "source string, endpoint string, raw_id bigint, ingested_at timestamp_ntz, payload string")
-    return staging.stage(model, empty).columns
+    schema = staging.stage(model, empty).schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

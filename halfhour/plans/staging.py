@@ -301,6 +301,6 @@ def half_hour_spine(spark: SparkSession, first: str = SPINE_FIRST, last: str = S
     n = int(span.total_seconds() // (clock.PERIOD_MINUTES * 60)) + 1
     first_ts = F.lit(first).cast("timestamp_ntz")
     start = clock.plus_minutes(first_ts, (F.col("id") * clock.PERIOD_MINUTES).cast("int"))
-    return spark.range(0, n, 1, max(1, min(64, n // 8192 + 1))).select(
+    return spark.range(0, n, 1, n // 8192 + 1).select(
         start.alias("start_time"), *clock.settlement_columns(start)
     )

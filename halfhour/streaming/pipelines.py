@@ -90,8 +90,11 @@ def stream_staging(
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # Nothing stored yet, or only batches without rows; a damaged table must not pass for a new one.
+        if error.getCondition() in {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}:
+            return None
+        raise
 
 
 @dataclass(frozen=True)
@@ -158,8 +161,24 @@ def merge_batch(spark: SparkSession, batch: DataFrame, spec: LatestTable, state_
     """Merges one micro-batch of staged rows into a latest-value table, rewriting only the dates it touches.
 
     The batch is resolved once and kept for the two uses below (the dates it touches, which prune the read
-    of the stored state through dynamic partition pruning, and the merge itself).
+    of the stored state through dynamic partition pruning, and the merge itself). A batch that is replayed after
+    its merged rows were complete writes those again: the stored dates may be half replaced by then.
     """
+    merged_path, done_path = f"{scratch}/batch={batch_id}", f"{scratch}/done={batch_id}"
+    if read_table_or_none(spark, done_path) is None:
+        _merge(spark, batch, spec, state_path, merged_path)
+        spark.range(1).write.mode("overwrite").parquet(done_path)
+    merged = spark.read.parquet(merged_path)
+    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("settlement_date")
+    writer.parquet(state_path)
+    if spec.publish is not None:
+        published = spec.publish(spark.read.parquet(merged_path))
+        published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "settlement_date"
+        ).parquet(out_path)
+
+
+def _merge(spark: SparkSession, batch: DataFrame, spec: LatestTable, state_path: str, merged_path: str) -> None:
     batch_latest = spec.resolve(batch).persist()
     resolved = batch_latest
     current = read_table_or_none(spark, state_path)
@@ -167,17 +186,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, spec: LatestTable, state_
         touched = F.broadcast(batch_latest.select("settlement_date").distinct())
         prior = current.join(touched, on="settlement_date", how="left_semi").select(*spec.columns)
         resolved = spec.resolve(prior.unionByName(batch_latest.select(*spec.columns)))
-    merged_path = f"{scratch}/batch={batch_id}"
     resolved.select(*spec.columns).write.mode("overwrite").parquet(merged_path)
     batch_latest.unpersist()
-    merged = spark.read.parquet(merged_path)
-    writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("settlement_date")
-    writer.parquet(state_path)
-    if spec.publish is not None:
-        published = spec.publish(spark.read.parquet(merged_path))
-        published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "settlement_date"
-        ).parquet(out_path)
 
 
 def stream_latest(
