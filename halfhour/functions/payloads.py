@@ -19,6 +19,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 DECIMAL = "decimal(18,6)"
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def text_struct(*fields: str | tuple[str, StructType | ArrayType]) -> StructType:
     """Struct whose plain fields are strings; ``(name, type)`` pairs nest further."""
     out = []
@@ -38,7 +41,9 @@ def _at(payload: Column, path: list[str], leaf: StructType | ArrayType) -> Colum
     schema: StructType | ArrayType = leaf
     for key in reversed(path):
         schema = StructType([StructField(key, schema)])
-    parsed = F.from_json(payload, schema)
+    # As the only element of an array, the payload must be one whole JSON value with nothing after it.
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(schema), STRICT)
+    parsed = F.when(F.size(values) == 1, values[0])
     for key in path:
         parsed = parsed.getField(key)
     return parsed
