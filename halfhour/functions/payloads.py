@@ -1,10 +1,10 @@
 """Reading publisher JSON payloads.
 
-Payloads are parsed with ``from_json`` against schemas whose leaves are all strings. A string leaf receives
-the JSON text of whatever value sits there (a number keeps its digits, a quoted number loses its quotes), so a
-cast afterwards behaves like Postgres' ``->>`` followed by ``::type``: numbers stay exact decimals, quoted
-numbers read the same as bare ones, absent keys and JSON ``null`` give NULL. Keys match case-sensitively,
-unknown keys are skipped without being materialised, and a repeated key keeps its last value.
+Payloads are parsed with ``from_json`` against schemas whose leaves are strings or, for measured values, exact
+decimals. A string leaf receives the JSON text of whatever value sits there; a decimal leaf keeps the written digits,
+which a string leaf would lose beyond double precision. Quoted numbers read the same as bare ones, absent keys,
+JSON ``null`` and unreadable values give NULL. Keys match case-sensitively, unknown keys are skipped without being
+materialised, and a repeated key keeps its last value.
 
 A payload that is not valid JSON parses to NULL and therefore yields no records. The parser is streaming,
 so only the requested fields are built even for multi-megabyte responses.
@@ -14,15 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructField, StructType
 
-DECIMAL = "decimal(18,6)"
+DECIMAL = DecimalType(18, 6)
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+def decimals(*names: str) -> list[tuple[str, DataType]]:
+    """Fields of :func:`text_struct` that hold exact decimals."""
+    return [(name, DECIMAL) for name in names]
 
 
-def text_struct(*fields: str | tuple[str, StructType | ArrayType]) -> StructType:
+def text_struct(*fields: str | tuple[str, DataType]) -> StructType:
     """Struct whose plain fields are strings; ``(name, type)`` pairs nest further."""
     out = []
     for f in fields:
@@ -37,12 +40,22 @@ def array_of(struct: StructType) -> ArrayType:
     return ArrayType(struct)
 
 
-def _at(payload: Column, path: list[str], leaf: StructType | ArrayType) -> Column:
-    schema: StructType | ArrayType = leaf
+def _values(payload: Column, kind: DataType) -> Column:
+    """The payload as the only element of an array: it must be one whole JSON value with nothing after it."""
+    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(kind), STRICT)
+
+
+def is_json(payload: Column) -> Column:
+    """Whether the payload is exactly one valid JSON value; false for NULL and blank text."""
+    return F.coalesce(F.size(_values(payload, StringType())) == 1, F.lit(False))
+
+
+def value_at(payload: Column, path: list[str], leaf: DataType) -> Column:
+    """The value at ``path`` (keys from the root), or NULL when absent, of another type or in invalid JSON."""
+    schema = leaf
     for key in reversed(path):
         schema = StructType([StructField(key, schema)])
-    # As the only element of an array, the payload must be one whole JSON value with nothing after it.
-    values = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(schema), STRICT)
+    values = _values(payload, schema)
     parsed = F.when(F.size(values) == 1, values[0])
     for key in path:
         parsed = parsed.getField(key)
@@ -56,8 +69,8 @@ def record_array(payload: Column, path: list[str], element: StructType) -> Colum
     a whole (an element that is not an object, say), the elements are read as text and parsed one by one,
     so the others keep their values and the odd one gives a record of NULLs.
     """
-    typed = _at(payload, path, array_of(element))
-    texts = _at(payload, path, ArrayType(StringType()))
+    typed = value_at(payload, path, array_of(element))
+    texts = value_at(payload, path, ArrayType(StringType()))
     return F.coalesce(typed, F.transform(texts, lambda e: F.from_json(e, element)))
 
 
@@ -67,7 +80,7 @@ def record_array_or_object(payload: Column, key: str, element: StructType) -> Co
     The array form is tried first; only payloads where it fails are parsed a second time as an object.
     """
     as_array = record_array(payload, [key], element)
-    as_object = F.from_json(payload, StructType([StructField(key, element)])).getField(key)
+    as_object = value_at(payload, [key], element)
     return F.coalesce(as_array, F.when(as_object.isNotNull(), F.array(as_object)))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfhour.functions import clock
 from halfhour.operators.latest import first_and_last
-from halfhour.operators.sequences import run_numbers, with_previous
+from halfhour.operators.sequences import join_same, run_numbers, with_previous
 from halfhour.operators.stats import exact_percentile
 from halfhour.plans.staging import neso_records
 
@@ -79,7 +79,7 @@ def revision_history(stg_imbalance: DataFrame, values: list[str] = IMBALANCE_VAL
     nxt = versions.select(
         "start_time", (F.col("version_no") - 1).alias("version_no"), F.col("known_from").alias("known_to")
     )
-    out = versions.join(nxt, on=["start_time", "version_no"], how="left")
+    out = join_same(versions, nxt, ["start_time", "version_no"])
     return out.select(
         "start_time", F.col("version_no").cast("int"), "known_from", "known_to", "copies", *values
     )

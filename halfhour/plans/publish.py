@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from halfhour.functions.payloads import is_json, value_at
 from halfhour.plans import staging
 
 # Where each endpoint keeps its record array, as keys from the payload root.
@@ -24,37 +25,15 @@ SINGLE_OBJECT_ENDPOINTS = ["generation"]
 VALIDATION_COLUMNS = ["source", "raw_id", "endpoint", "ingested_at", "status", "n_records"]
 
 
-def _nested(path: list[str], leaf) -> StructType:
-    schema = leaf
-    for key in reversed(path):
-        schema = StructType([StructField(key, schema)])
-    return schema
-
-
-def _get(parsed: Column, path: list[str]) -> Column:
-    for key in path:
-        parsed = parsed.getField(key)
-    return parsed
-
-
 def _label(payload: Column, path: list[str], single_object_ok: Column) -> tuple[Column, Column]:
     """``(status, n_records)`` of one payload given where its record array lives."""
-    # Cheap full-syntax check: object keys are listed while every nested value is skipped token by token.
-    # Payloads that are not objects (rare) fall back to a full parse to tell valid JSON from broken text.
-    valid = F.when(F.json_object_keys(payload).isNotNull(), F.lit(True)).otherwise(F.try_parse_json(payload).isNotNull())
-    records = _get(F.from_json(payload, _nested(path, ArrayType(StringType()))), path)
-    single = _get(F.from_json(payload, _nested(path, StructType([StructField("_probe", StringType())]))), path)
-    n = F.size(records)
-    is_single = single_object_ok & records.isNull() & single.isNotNull()
+    n = F.size(value_at(payload, path, ArrayType(StringType())))
+    # The usual payload is settled by that one parse; only one without a record array is looked at again.
+    single = single_object_ok & value_at(payload, path, StructType([StructField("_probe", StringType())])).isNotNull()
     status = (
-        F.when(~valid, "malformed")
-        .when(is_single, "ok")
-        .when(records.isNull(), "wrong_shape")
-        .when(n == 0, "empty")
-        .otherwise("ok")
+        F.when(n > 0, "ok").when(n == 0, "empty").when(~is_json(payload), "malformed").when(single, "ok").otherwise("wrong_shape")
     )
-    n_records = F.when(~valid, None).when(is_single, F.lit(1)).when(records.isNull(), None).otherwise(n)
-    return status, n_records.cast("int")
+    return status, F.when(n >= 0, n).when(single, F.lit(1)).cast("int")
 
 
 def label_payloads(raw: DataFrame) -> DataFrame:

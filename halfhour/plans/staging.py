@@ -21,25 +21,28 @@ from halfhour.functions.payloads import (
     array_of,
     as_decimal,
     as_int,
+    decimals,
     record_array,
     record_array_or_object,
     text_struct,
 )
 
-# Payload element shapes, leaves read as text.
+# Payload element shapes: measured values as exact decimals, other leaves as text.
 _INTENSITY = text_struct("forecast", "actual", "index")
-_MIX = array_of(text_struct("fuel", "perc"))
+_MIX = array_of(text_struct("fuel", *decimals("perc")))
 NATIONAL_RECORD = text_struct("from", "to", ("intensity", _INTENSITY))
 GENERATION_RECORD = text_struct("from", "to", ("generationmix", _MIX))
 REGION = text_struct(
     "regionid", "dnoregion", "shortname", ("intensity", text_struct("forecast", "index")), ("generationmix", _MIX)
 )
 REGIONAL_RECORD = text_struct("from", "to", ("regions", array_of(REGION)))
-IMBALANCE_RECORD = text_struct("startTime", "createdDateTime", "systemBuyPrice", "systemSellPrice", "netImbalanceVolume")
-MARKET_INDEX_RECORD = text_struct("startTime", "dataProvider", "price", "volume")
-DEMAND_FORECAST_RECORD = text_struct("publishTime", "startTime", "boundary", "demand")
+IMBALANCE_RECORD = text_struct(
+    "startTime", "createdDateTime", *decimals("systemBuyPrice", "systemSellPrice", "netImbalanceVolume")
+)
+MARKET_INDEX_RECORD = text_struct("startTime", "dataProvider", *decimals("price", "volume"))
+DEMAND_FORECAST_RECORD = text_struct("publishTime", "startTime", "boundary", *decimals("demand"))
 DEMAND_OUTTURN_RECORD = text_struct(
-    "publishTime", "startTime", "initialDemandOutturn", "initialTransmissionSystemDemandOutturn"
+    "publishTime", "startTime", *decimals("initialDemandOutturn", "initialTransmissionSystemDemandOutturn")
 )
 
 # NESO measures: payload key and output column, in output order.
@@ -68,7 +71,7 @@ NESO_TRANSFER = [("SCOTTISH_TRANSFER", "scottish_transfer")]
 NESO_MEASURES = NESO_DEMANDS + NESO_EMBEDDED + NESO_FLOWS + NESO_TRANSFER
 FLOW_COLUMNS = [c for _, c in NESO_FLOWS]
 NESO_RECORD = text_struct(
-    "SETTLEMENT_DATE", "SETTLEMENT_PERIOD", "FORECAST_ACTUAL_INDICATOR", *[k for k, _ in NESO_MEASURES]
+    "SETTLEMENT_DATE", "SETTLEMENT_PERIOD", "FORECAST_ACTUAL_INDICATOR", *decimals(*[k for k, _ in NESO_MEASURES])
 )
 
 # Which endpoint each model reads, and the source that publishes it.
