@@ -158,6 +158,12 @@ def demand_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return marts.demand_forecast_accuracy(latest_demand_forecast(spark, folder), latest_demand_outturn(spark, folder))
 
 
+def demand_forecast_accuracy_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand forecast error per UTC settlement period and lead-time bucket."""
+    forecasts = latest_demand_forecast(spark, folder).where(F.col("national_demand_forecast").isNotNull())
+    return marts.demand_forecast_accuracy(forecasts, latest_demand_outturn(spark, folder), by=["settlement_period"])
+
+
 def forecast_at_lead(spark: SparkSession, folder: str) -> DataFrame:
     """The demand forecast for each half-hour as it stood 30 min, 2 h, 12 h and 24 h before the start."""
     return marts.forecast_at_lead(latest_demand_forecast(spark, folder))
@@ -309,25 +315,55 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.quality_report(models)
 
 
+def unique_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that occur more than once in the raw ids, the spine and the marts' half-hours."""
+    spine = staging.half_hour_spine(spark)
+    by_half_hour = {
+        "latest_national_intensity": latest_national_intensity(spark, folder),
+        "latest_imbalance": latest_imbalance(spark, folder),
+        "latest_demand_outturn": latest_demand_outturn(spark, folder),
+        "settled_demand": settled_demand(spark, folder),
+        "market_price": market_price(spark, folder),
+        "half_hour_fact": half_hour_fact_frame(spark, folder),
+    }
+    return contracts.unique_check(
+        [(log, "id", read_table(spark, folder, log)) for log in raw_store.LOGS.values()]
+        + [(publish.SPINE_TABLE, column, spine) for column in ("start_time", "end_time")]
+        + [(model, "start_time", table) for model, table in by_half_hour.items()]
+    )
+
+
 # ------------------------------------------------------------------------------------- sources & sinks
 
 
 def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Labels every stored response ok, malformed, wrong shape or empty.
 
-    Bad responses go to a quarantine table with their label; the ok ones are written as the accepted raw
-    responses that staging reads next.
+    They are stored by label: the ok ones are what staging reads next, the others stay behind as the quarantine.
     """
-    work = fresh_dir(spark, "validation")
-    labelled = publish.label_payloads(all_logs(spark, folder))
-    publish.write_validation(labelled, f"{work}/labels", f"{work}/quarantine", f"{work}/accepted")
-    return spark.read.parquet(f"{work}/labels").select(*publish.VALIDATION_COLUMNS)
+    return _validated(spark, folder).select(*publish.VALIDATION_COLUMNS)
+
+
+def _validated(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.write_validation(publish.label_payloads(all_logs(spark, folder)), fresh_dir(spark, "validation"))
+
+
+def _published_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    accepted = publish.ok_only(_validated(spark, folder))
+    return publish.read_published(spark, publish.publish_staging(spark, accepted, fresh_dir(spark, "staging")))
 
 
 def publish_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores the nine staging tables and the spine, exposes them by name, and reports their row counts."""
-    paths = publish.publish_staging(spark, all_logs(spark, folder), fresh_dir(spark, "staging"))
-    return publish.row_counts(publish.read_published(spark, paths))
+    """Stores the nine staging tables and the spine, exposes them by name, and reports their row counts.
+
+    Only responses that pass validation are staged.
+    """
+    return publish.row_counts(_published_staging(spark, folder))
+
+
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores fifteen marts built from the stored staging tables, exposes them by name, and reports their row counts."""
+    return publish.row_counts(publish.publish_marts(spark, _published_staging(spark, folder), fresh_dir(spark, "marts")))
 
 
 def land_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,11 +393,19 @@ def _spans(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "backfill_spans")
 
 
+def _set_aside_reversed(spans: DataFrame) -> None:
+    """Stores reversed spans with the reason and exposes them as the view ``rejected_spans``."""
+    spark = spans.sparkSession
+    rejected = intervals.reversed_ranges(spans, "first_date", "last_date").withColumn("reason", F.lit("last_date is before first_date"))
+    path = fresh_dir(spark, "rejected-spans")
+    rejected.write.parquet(path)
+    spark.read.schema(rejected.schema).parquet(path).createOrReplaceTempView("rejected_spans")
+
+
 def split_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Each requested span's London range cut into 14-day chunks; reversed spans are set aside as rejected."""
     spans = _spans(spark, folder)
-    rejected = intervals.reversed_ranges(spans, "first_date", "last_date")
-    rejected.write.parquet(fresh_dir(spark, "rejected-spans"))
+    _set_aside_reversed(spans)
     ranged = intervals.local_day_span(spans.where(F.col("first_date") <= F.col("last_date")), "first_date", "last_date")
     chunks = intervals.split_ranges(ranged.select("span_id", "utc_start", "utc_end"), "utc_start", "utc_end", SPAN_CHUNK_MINUTES)
     return chunks.select("span_id", "chunk_no", "chunk_start", "chunk_end")
@@ -370,7 +414,7 @@ def split_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def expand_dates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per date of each requested span; reversed spans are set aside as rejected."""
     spans = _spans(spark, folder)
-    intervals.reversed_ranges(spans, "first_date", "last_date").write.parquet(fresh_dir(spark, "rejected-spans"))
+    _set_aside_reversed(spans)
     return intervals.expand_dates(spans.select("span_id", "first_date", "last_date"), "first_date", "last_date").select(
         "span_id", "day"
     )
@@ -414,6 +458,11 @@ def late_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.late_revisions(revision_history(spark, folder))
 
 
+def revision_magnitude(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how far imbalance prices moved between the first and the last version of each half-hour."""
+    return profiling.revision_magnitude(revision_history(spark, folder))
+
+
 def publication_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Delay from a half-hour's end to its first published value, for three measures."""
     return profiling.publication_latency(
@@ -466,7 +515,8 @@ ENDPOINT_MODELS = {
 }
 
 
-def _endpoint_rows(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+def endpoint_rows(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """Columns of every endpoint's staged rows, with ``source`` and ``endpoint``."""
     parts = [
         _stage(spark, folder, model).select(F.lit(src).alias("source"), F.lit(ep).alias("endpoint"), *cols)
         for (src, ep), model in ENDPOINT_MODELS.items()
@@ -479,12 +529,23 @@ def _endpoint_rows(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 def endpoint_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per endpoint, the last response stored and the oldest and newest half-hour delivered."""
-    return profiling.endpoint_freshness(all_logs(spark, folder), _endpoint_rows(spark, folder, "start_time"))
+    return profiling.endpoint_freshness(all_logs(spark, folder), endpoint_rows(spark, folder, "start_time"))
 
 
 def missing_history_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of whole UTC dates with no staged data per endpoint, to be fetched again."""
-    return profiling.missing_history_spans(_endpoint_rows(spark, folder, "settlement_date"))
+    return profiling.missing_history_spans(endpoint_rows(spark, folder, "settlement_date"))
+
+
+def backfill_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested history span and endpoint, the half-hours stored and the first one missing."""
+    ranges = requests.requested_ranges(_spans(spark, folder), read_table(spark, folder, "endpoint_catalogue"))
+    return profiling.backfill_completeness(ranges, endpoint_rows(spark, folder, "start_time"))
+
+
+def payload_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and JSON type each endpoint has ever delivered, with its first and last sighting."""
+    return profiling.payload_fields(all_logs(spark, folder))
 
 
 def local_day_completeness(spark: SparkSession, folder: str) -> DataFrame:

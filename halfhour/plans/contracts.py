@@ -11,8 +11,9 @@ so the cost does not grow with the number of columns checked.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -332,3 +333,17 @@ def at_least_one_check(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 STAGING_MODELS = MODELS
+
+
+def unique_check(columns: Sequence[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Per ``(model, column, table)``: rows, distinct values and values held by more than one row; NULL never fails."""
+    parts = []
+    for model, name, table in columns:
+        values = table.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        failures = F.count_if(F.col("value").isNotNull() & (F.col("n") > 1))
+        parts.append(
+            values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count("value").alias("distinct_values"), failures.alias("failures")).select(
+                F.lit(model).alias("model"), F.lit(name).alias("column_name"), "*", pass_or_error(F.col("failures")).alias("status")
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

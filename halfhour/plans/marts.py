@@ -117,9 +117,10 @@ LEAD_EDGES = (0, 60, 240, 720, 1440)
 
 
 def demand_forecast_accuracy(
-    forecasts: DataFrame, outturn: DataFrame, lead_edges: Sequence[int] = LEAD_EDGES
+    forecasts: DataFrame, outturn: DataFrame, lead_edges: Sequence[int] = LEAD_EDGES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Forecast error against the latest outturn, per lead-time bucket; negative leads are left out."""
+    """Forecast error against the latest outturn, per lead-time bucket and the forecast's ``by`` columns; negative
+    leads are left out."""
     actual = outturn.where(F.col("national_demand").isNotNull()).select(
         "start_time", F.col("national_demand").alias("actual")
     )
@@ -135,9 +136,9 @@ def demand_forecast_accuracy(
         lo = F.when(cond, F.lit(edges[i])).otherwise(lo)
         hi = F.when(cond, F.lit(upper).cast("int")).otherwise(hi)
     bucketed = pairs.select(
-        lo.alias("lead_from_min"), hi.alias("lead_to_min"), "national_demand_forecast", "actual"
+        *by, lo.alias("lead_from_min"), hi.alias("lead_to_min"), "national_demand_forecast", "actual"
     ).where(F.col("lead_from_min").isNotNull())
-    return bucketed.groupBy("lead_from_min", "lead_to_min").agg(
+    return bucketed.groupBy(*by, "lead_from_min", "lead_to_min").agg(
         *error_metrics(F.col("national_demand_forecast"), F.col("actual"))
     )
 

@@ -10,9 +10,11 @@ shuffles carry 32 bytes per response instead of the response itself.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfhour.functions import clock
@@ -103,6 +105,20 @@ def late_revisions(history: DataFrame, late_days: int = 7) -> DataFrame:
     )
 
 
+def revision_magnitude(history: DataFrame, prices: Sequence[str] = ("system_buy_price", "system_sell_price")) -> DataFrame:
+    """Per month and price: how far half-hours moved from their first to their last version, unrevised ones included."""
+    ends = [end(p, "version_no").alias(f"{name}_{p}") for p in prices for name, end in (("first", F.min_by), ("last", F.max_by))]
+    per = history.where(F.col("start_time").isNotNull()).groupBy("start_time").agg(*ends)
+    moves = F.array(*[F.struct(F.lit(p).alias("price"), (F.col(f"last_{p}") - F.col(f"first_{p}")).cast("double").alias("move")) for p in prices])
+    rows = per.select(clock.month_start(F.col("start_time")).alias("month"), F.inline(moves)).where(F.col("move").isNotNull())
+    return rows.groupBy("month", "price").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("move") != 0).alias("changed"),
+        F.avg(F.abs("move")).alias("mean_abs_move"),
+        F.max(F.abs("move")).alias("max_abs_move"),
+    )
+
+
 def publication_latency(sources: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     """Per (model, measure): minutes from a half-hour's end to the first snapshot holding a value for it.
 
@@ -262,6 +278,95 @@ def missing_history_spans(covered: DataFrame, origin: dt.date = HISTORY_START) -
     )
 
 
+def backfill_completeness(ranges: DataFrame, staged_starts: DataFrame) -> DataFrame:
+    """Per requested range: half-hours expected, held and missing, and the first one missing.
+
+    ``ranges`` holds ``span_id, source, endpoint, utc_start, utc_end``; ``staged_starts`` ``source, endpoint,
+    start_time`` (repeats allowed). Every endpoint gets one calendar of the half-hours that its ranges span, with
+    running counts; a range then looks up only its two ends, however long it is. The calendar doesn't grow with the
+    number of ranges or responses.
+    """
+    keys = ["source", "endpoint"]
+    days = ranges.groupBy(*keys).agg(F.to_date(F.min("utc_start")).alias("first"), F.to_date(F.max("utc_end")).alias("last"))
+    days = days.select(*keys, F.explode(F.sequence("first", "last")).alias("day"))
+    starts = clock.plus_minutes(F.col("day").cast("timestamp_ntz"), F.col("period") * clock.PERIOD_MINUTES)
+    calendar = days.select(*keys, "day", F.explode(F.sequence(F.lit(0), F.lit(47))).alias("period")).select(*keys, starts.alias("start_time"))
+    held = staged_starts.select(*keys, "start_time").distinct().withColumn("held", F.lit(1))
+    marked = calendar.join(held, [*keys, "start_time"], "left")
+    in_order = Window.partitionBy(*keys).orderBy("start_time")
+    counted = marked.select(
+        *keys,
+        "start_time",
+        F.coalesce(F.sum("held").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.min(F.when(F.col("held").isNull(), F.col("start_time"))).over(in_order.rowsBetween(0, Window.unboundedFollowing)).alias("next_missing"),
+    )
+    opening = counted.select(*keys, F.col("start_time").alias("utc_start"), F.col("before").alias("before_start"), "next_missing")
+    closing = counted.select(*keys, F.col("start_time").alias("utc_end"), F.col("before").alias("before_end"))
+    found = ranges.join(opening, [*keys, "utc_start"]).join(closing, [*keys, "utc_end"])
+    expected = (clock.minutes_between(F.col("utc_start"), F.col("utc_end")) / clock.PERIOD_MINUTES).cast("long")
+    held_count = F.col("before_end") - F.col("before_start")
+    return found.select(
+        "span_id",
+        *keys,
+        expected.alias("expected"),
+        held_count.alias("held"),
+        (expected - held_count).alias("missing"),
+        F.when(F.col("next_missing") < F.col("utc_end"), F.col("next_missing")).alias("first_missing"),
+    )
+
+
+def _json_type(value: object) -> str:
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    return kinds.get(type(value), "number")
+
+
+def json_fields(text: str | None) -> set[tuple[str, str]] | None:
+    """Path and JSON type of every field below the top value; None if the text isn't one valid JSON value.
+
+    Keys are joined by ``.`` and an array's elements are ``[]``. Of a repeated key the last value counts. Nesting too
+    deep for the parser (thousands of levels) counts as invalid.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        # Numbers are told from the rest, their values aren't needed: floats take any number of digits.
+        top = json.loads(text or "", parse_int=float, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    found, left = set(), [("", top)]
+    while left:
+        path, value = left.pop()
+        if isinstance(value, dict):
+            below = [(f"{path}.{key}" if path else key, v) for key, v in value.items()]
+        elif isinstance(value, list):
+            below = [(f"{path}[]", v) for v in value]
+        else:
+            continue
+        found |= {(name, _json_type(v)) for name, v in below}
+        left += [(name, v) for name, v in below if isinstance(v, (dict, list))]
+    return found
+
+
+def payload_fields(raw: DataFrame) -> DataFrame:
+    """Every field and JSON type each endpoint has delivered: responses holding it, first and last landing.
+
+    Payloads of any shape are walked, one response at a time, in the scan's own tasks; only the distinct fields go on.
+    """
+
+    @F.pandas_udf("array<struct<path: string, json_type: string>>")
+    def fields(payloads: pd.Series) -> pd.Series:
+        # Escaped halves of surrogate pairs can't be stored as text and become question marks.
+        listed = ([{"path": p.encode("utf-8", "replace").decode(), "json_type": t} for p, t in json_fields(text) or ()] for text in payloads)
+        return pd.Series(list(listed), dtype=object)
+
+    rows = raw.select("source", "endpoint", "ingested_at", F.inline(F.array_distinct(fields("payload"))))
+    return rows.groupBy("source", "endpoint", "path", "json_type").agg(
+        F.count(F.lit(1)).alias("responses"), F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at")
+    )
+
+
 def local_day_completeness(neso_raw: DataFrame) -> DataFrame:
     """London-clock days of the demand feed whose distinct periods are not exactly 1..expected.
 

@@ -6,7 +6,7 @@ so downstream queries read only the columns and dates they need.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from halfhour.functions.payloads import is_json, value_at
-from halfhour.plans import staging
+from halfhour.plans import marts, revisions, staging
 
 # Where each endpoint keeps its record array, as keys from the payload root.
 RECORD_PATHS = {"neso": ["result", "records"]}
@@ -51,22 +51,15 @@ def label_payloads(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_validation(labelled: DataFrame, labels_path: str, quarantine_path: str, accepted_path: str | None = None) -> None:
-    """Writes the labels of every response and the non-ok responses, with payloads, to a quarantine.
+def write_validation(labelled: DataFrame, path: str) -> DataFrame:
+    """Writes every response with its label as one table, in one pass over the payloads, and returns it as read back.
 
-    With ``accepted_path``, the ok responses are also written there in raw-frame shape: the hand-off that
-    staging reads, so only responses that passed validation are unpacked. The labelled frame is computed
-    once into a scratch table next to the labels, and the three outputs are cut from it.
+    The table is partitioned by status, source and endpoint: the ``ok`` folder is what staging reads, one endpoint at
+    a time, and the others are the quarantine.
     """
-    scratch = f"{labels_path}-all"
-    labelled.select(*VALIDATION_COLUMNS, "payload").write.mode("errorifexists").parquet(scratch)
-    done = labelled.sparkSession.read.parquet(scratch)
-    done.select(*VALIDATION_COLUMNS).write.mode("errorifexists").parquet(labels_path)
-    done.where(F.col("status") != "ok").write.mode("errorifexists").parquet(quarantine_path)
-    if accepted_path:
-        ok_only(done).select("source", "endpoint", "raw_id", "ingested_at", "payload").write.mode(
-            "errorifexists"
-        ).partitionBy("source", "endpoint").parquet(accepted_path)
+    stored = labelled.select(*VALIDATION_COLUMNS, "payload")
+    stored.write.mode("errorifexists").partitionBy("status", "source", "endpoint").parquet(path)
+    return labelled.sparkSession.read.schema(stored.schema).parquet(path).select(stored.columns)
 
 
 def ok_only(labelled: DataFrame) -> DataFrame:
@@ -132,6 +125,61 @@ def _stored(spark: SparkSession, model: str, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+# Marts in the order they are built: each step reads the staging tables and the marts stored by the steps before it.
+MART_STEPS: list[dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]]] = [
+    {
+        "latest_national_intensity": lambda t: revisions.latest_national_intensity(t["stg_ci_national"]),
+        "latest_regional_intensity": lambda t: revisions.latest_regional_intensity(t["stg_ci_regional"]),
+        "latest_imbalance": lambda t: revisions.latest_imbalance(t["stg_elexon_imbalance"]),
+        "latest_demand_outturn": lambda t: revisions.latest_demand_outturn(t["stg_elexon_demand_outturn"]),
+        "latest_demand_forecast": lambda t: revisions.latest_demand_forecast(t["stg_elexon_demand_forecast"]),
+        "settled_demand": lambda t: revisions.settled_demand(t["stg_neso"]),
+        "market_price": lambda t: revisions.market_price(t["stg_elexon_market_index"]),
+        "generation_share_national": lambda t: revisions.generation_share(t["stg_ci_national_generation"]),
+        "generation_share_regional": lambda t: revisions.generation_share(t["stg_ci_regional_generation"], by=["region_id"]),
+    },
+    {
+        "half_hour_fact": lambda t: marts.half_hour_fact(
+            t[SPINE_TABLE],
+            t["latest_national_intensity"],
+            t["latest_imbalance"],
+            t["market_price"],
+            t["latest_demand_outturn"],
+            t["settled_demand"],
+            t["generation_share_national"],
+        ),
+        "greenest_cheapest": lambda t: marts.greenest_cheapest(t["latest_national_intensity"], t["market_price"]),
+        "carbon_forecast_accuracy": lambda t: marts.carbon_forecast_accuracy(t["latest_national_intensity"]),
+        "demand_forecast_accuracy": lambda t: marts.demand_forecast_accuracy(t["latest_demand_forecast"], t["latest_demand_outturn"]),
+        "import_share": lambda t: marts.import_share(t["settled_demand"]),
+    },
+    {"imbalance_drivers": lambda t: marts.imbalance_drivers(t["half_hour_fact"])},
+]
+
+
+def publish_marts(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Builds the marts from stored staging tables and the spine (``tables``, by name) and stores each under ``folder``.
+
+    Returns the stored marts by name and registers each as a temporary view under that name. A mart without rows is
+    stored with its columns.
+    """
+    known, stored = dict(tables), {}
+
+    def write(name: str, build: Callable[[Mapping[str, DataFrame]], DataFrame]) -> DataFrame:
+        mart = build(known)
+        write_table(mart, f"{folder}/{name}")
+        return spark.read.schema(mart.schema).parquet(f"{folder}/{name}")
+
+    for step in MART_STEPS:
+        with ThreadPoolExecutor(max_workers=len(step)) as pool:
+            done = {name: pool.submit(write, name, build) for name, build in step.items()}
+            stored |= {name: mart.result() for name, mart in done.items()}
+        known |= stored
+    for name, mart in stored.items():
+        mart.createOrReplaceTempView(name)
+    return stored
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``model, row_count``."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(m).alias("model"), "row_count") for m, df in tables.items()]

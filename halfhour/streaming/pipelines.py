@@ -183,7 +183,7 @@ def _merge(spark: SparkSession, batch: DataFrame, spec: LatestTable, state_path:
     resolved = batch_latest
     current = read_table_or_none(spark, state_path)
     if current is not None:
-        touched = F.broadcast(batch_latest.select("settlement_date").distinct())
+        touched = batch_latest.select("settlement_date").distinct()
         prior = current.join(touched, on="settlement_date", how="left_semi").select(*spec.columns)
         resolved = spec.resolve(prior.unionByName(batch_latest.select(*spec.columns)))
     resolved.select(*spec.columns).write.mode("overwrite").parquet(merged_path)

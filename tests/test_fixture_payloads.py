@@ -131,9 +131,9 @@ def test_staging_from_accepted_responses_loses_nothing(spark, folder, tmp_path):
     from halfhour.sources.tables import all_logs
 
     labelled = publish.label_payloads(all_logs(spark, folder))
-    publish.write_validation(labelled, str(tmp_path / "labels"), str(tmp_path / "quarantine"), str(tmp_path / "accepted"))
-    accepted = spark.read.parquet(str(tmp_path / "accepted"))
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == len(BAD_PAYLOADS)
+    stored = publish.write_validation(labelled, str(tmp_path / "validated"))
+    accepted = publish.ok_only(stored)
+    assert stored.where("status != 'ok'").count() == len(BAD_PAYLOADS)
     for model in staging.MODELS:
         want = getattr(jobs, model)(spark, folder)
         got = staging.stage(model, accepted).select(*want.columns)
@@ -148,3 +148,48 @@ def test_an_odd_element_keeps_the_rest_of_its_response(spark, tmp_path):
     rows = jobs.stg_ci_national(spark, folder).collect()
     assert len(rows) == 2
     assert sorted(r.intensity_forecast for r in rows if r.intensity_forecast is not None) == [90]
+
+
+def _market_index(price, rest=""):
+    return '{"data":[{"startTime":"2025-07-01T00:00:00Z","dataProvider":"APXMIDP","price":%s,"volume":1}]}%s' % (price, rest)
+
+
+def test_values_keep_their_digits_and_only_whole_json_counts(spark, tmp_path):
+    # Made-up responses, most of them deliberately broken: payload, label, price.
+    payloads = [
+        (_market_index("123456789012.123456"), "ok", Decimal("123456789012.123456")),
+        (_market_index('"12.5"', " \n"), "ok", Decimal("12.5")),
+        (_market_index('"unknown"'), "ok", None),
+        (_market_index("1e40"), "ok", None),
+        (_market_index("1", " x"), "malformed", "no row"),
+        (_market_index("1", _market_index("2")), "malformed", "no row"),
+        (_market_index("NaN"), "malformed", "no row"),
+        (_market_index("1").replace('"', "'"), "malformed", "no row"),
+        (_market_index("1")[:-2], "malformed", "no row"),
+        ("", "malformed", "no row"),
+        ('"text"', "wrong_shape", "no row"),
+    ]
+    responses = [("elexon", "market-index", f"2025-07-03T01:{n:02}:00Z", text) for n, (text, _, _) in enumerate(payloads)]
+    folder = str(write_folder(spark, tmp_path, responses))
+    labels = {r.ingested_at.minute: r.status for r in jobs.validate_payloads(spark, folder).collect()}
+    assert labels == {n: label for n, (_, label, _) in enumerate(payloads)}
+    prices = {r.ingested_at.minute: r.price for r in jobs.stg_elexon_market_index(spark, folder).collect()}
+    assert prices == {n: price for n, (_, _, price) in enumerate(payloads) if price != "no row"}
+
+
+def test_marts_are_stored_without_any_carbon_intensity_response(spark, tmp_path):
+    folder = str(write_folder(spark, tmp_path, [r for r in RESPONSES if r[0] != "carbon_intensity"]))
+    counts = {r.model: r.row_count for r in jobs.publish_marts(spark, folder).collect()}
+    assert len(counts) == 15 and counts["latest_national_intensity"] == 0 and counts["latest_imbalance"] == 2
+    assert spark.table("latest_national_intensity").columns == jobs.latest_national_intensity(spark, folder).columns
+
+
+def test_payload_fields(spark, tmp_path):
+    # Made-up responses: a repeated key, a dotted key, two types of one field, and one that isn't valid JSON.
+    texts = ['{"data":[{"a":null},{"a":1.5}],"data.x":true,"b":1,"b":"2"}', '{"data":[{"a":null}]}', '{"data":[{"z":NaN}]}']
+    folder = str(write_folder(spark, tmp_path, [("elexon", "imbalance", f"2025-07-0{n}T00:00:00Z", t) for n, t in enumerate(texts, 1)]))
+    got = {(r.path, r.json_type): (r.responses, r.first_at.day, r.last_at.day) for r in jobs.payload_fields(spark, folder).collect()}
+    assert got == {
+        ("data", "array"): (2, 1, 2), ("data[]", "object"): (2, 1, 2), ("data[].a", "null"): (2, 1, 2),
+        ("data[].a", "number"): (1, 1, 1), ("data.x", "boolean"): (1, 1, 1), ("b", "string"): (1, 1, 1),
+    }
