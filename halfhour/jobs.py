@@ -502,45 +502,24 @@ def forecast_revision_drift(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.forecast_revision_drift(stg_ci_national(spark, folder))
 
 
-# The staging model that shows what each endpoint delivered.
-ENDPOINT_MODELS = {
-    ("carbon_intensity", "national"): "stg_ci_national",
-    ("carbon_intensity", "generation"): "stg_ci_national_generation",
-    ("carbon_intensity", "regional"): "stg_ci_regional",
-    ("elexon", "imbalance"): "stg_elexon_imbalance",
-    ("elexon", "market-index"): "stg_elexon_market_index",
-    ("elexon", "demand-forecast"): "stg_elexon_demand_forecast",
-    ("elexon", "demand-outturn"): "stg_elexon_demand_outturn",
-    ("neso", "demand"): "stg_neso",
-}
-
-
-def endpoint_rows(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
-    """Columns of every endpoint's staged rows, with ``source`` and ``endpoint``."""
-    parts = [
-        _stage(spark, folder, model).select(F.lit(src).alias("source"), F.lit(ep).alias("endpoint"), *cols)
-        for (src, ep), model in ENDPOINT_MODELS.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _endpoint_rows(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    return staging.endpoint_rows(all_logs(spark, folder), *cols)
 
 
 def endpoint_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per endpoint, the last response stored and the oldest and newest half-hour delivered."""
-    return profiling.endpoint_freshness(all_logs(spark, folder), endpoint_rows(spark, folder, "start_time"))
+    return profiling.endpoint_freshness(all_logs(spark, folder), _endpoint_rows(spark, folder, "start_time"))
 
 
 def missing_history_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of whole UTC dates with no staged data per endpoint, to be fetched again."""
-    return profiling.missing_history_spans(endpoint_rows(spark, folder, "settlement_date"))
+    return profiling.missing_history_spans(_endpoint_rows(spark, folder, "settlement_date"))
 
 
 def backfill_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per requested history span and endpoint, the half-hours stored and the first one missing."""
     ranges = requests.requested_ranges(_spans(spark, folder), read_table(spark, folder, "endpoint_catalogue"))
-    return profiling.backfill_completeness(ranges, endpoint_rows(spark, folder, "start_time"))
+    return profiling.backfill_completeness(ranges, _endpoint_rows(spark, folder, "start_time"))
 
 
 def payload_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ are resolved later by :mod:`halfhour.plans.revisions`.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -290,6 +291,25 @@ def stage(model: str, raw: DataFrame) -> DataFrame:
     return STAGING[model](raw.where(F.col("source") == F.lit(source)))
 
 
+# The staging model that shows what each endpoint delivered.
+ENDPOINT_MODELS = {
+    ("carbon_intensity", "national"): "stg_ci_national",
+    ("carbon_intensity", "generation"): "stg_ci_national_generation",
+    ("carbon_intensity", "regional"): "stg_ci_regional",
+    ("elexon", "imbalance"): "stg_elexon_imbalance",
+    ("elexon", "market-index"): "stg_elexon_market_index",
+    ("elexon", "demand-forecast"): "stg_elexon_demand_forecast",
+    ("elexon", "demand-outturn"): "stg_elexon_demand_outturn",
+    ("neso", "demand"): "stg_neso",
+}
+
+
+def endpoint_rows(raw: DataFrame, *cols: str) -> DataFrame:
+    """Columns of every endpoint's staged rows, with ``source`` and ``endpoint``."""
+    parts = [stage(model, raw).select(F.lit(source).alias("source"), F.lit(endpoint).alias("endpoint"), *cols) for (source, endpoint), model in ENDPOINT_MODELS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # First and last half-hour of the settlement spine, UTC.
 SPINE_FIRST = "2024-01-01 00:00:00"
 SPINE_LAST = "2027-12-31 23:30:00"
