@@ -15,8 +15,7 @@ from halfhour.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose language can't be told: no text, no letter, or no language clearly ahead."""
-    identified = language_id.identify(docs, *language_id.train(docs))
-    return identified.where((identified.lang_pred != language_id.UNKNOWN) & (identified.score >= 0.5)).select(docs.columns)
+    return language_id.drop_unknown(docs, *language_id.train(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

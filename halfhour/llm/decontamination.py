@@ -214,6 +214,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, longest: int | None = None)
     """The documents that aren't contaminated, with the columns of ``docs``.
 
     With ``longest``, spans of more hit words than that are cut from the texts that stay; without, they stay as they are.
+    Documents without words stay.
     """
-    searched = find_items(docs, items, longest=longest).where(~is_contaminated())
-    return searched.withColumn("text", F.coalesce("found.cleaned", "text")).select(docs.columns)
+    searched = find_items(docs.select(F.struct("*").alias("record"), "text"), items, longest=longest).where(~is_contaminated())
+    return searched.select(F.col("record").withField("text", F.coalesce("found.cleaned", "text")).alias("record")).select("record.*")

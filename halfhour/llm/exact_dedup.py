@@ -62,5 +62,5 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return docs.join(mark_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The documents that stay, with all their columns. Rows without a ``doc_id`` stay too."""
+    return docs.join(mark_copies(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")

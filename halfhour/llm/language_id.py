@@ -100,12 +100,8 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     return languages, np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32)
 
 
-def identify(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the model's probability of that language from 0 to 1.
-
-    Only ``text`` is looked at. Null texts and texts without a letter get ``und`` with score 0, as all do when no
-    language was learned. Columns of these two names are replaced; languages that tie go by name.
-    """
+def _predictions(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray) -> DataFrame:
+    """``record``, each whole row of ``docs``, beside ``predicted``, its language and the score."""
     model = docs.sparkSession.sparkContext.broadcast(log_probabilities)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -124,8 +120,23 @@ def identify(docs: DataFrame, languages: list[str], log_probabilities: np.ndarra
             known = letters > 0
             yield pd.DataFrame({"lang_pred": np.where(known, np.array(languages, object)[best], UNKNOWN), "score": np.where(known, chance, 0.0)})
 
-    predicted = docs.drop("lang_pred", "score").withColumn("_predicted", predict("text"))
-    return predicted.select(*[c for c in predicted.columns if c != "_predicted"], "_predicted.*")
+    return docs.select(F.struct("*").alias("record"), predict("text").alias("predicted"))
+
+
+def identify(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, the model's probability of that language from 0 to 1.
+
+    Only ``text`` is looked at. Null texts and texts without a letter get ``und`` with score 0, as all do when no
+    language was learned. Columns of these two names are replaced; languages that tie go by name.
+    """
+    others = [F.col("record")[name].alias(name) for name in docs.columns if name not in ("lang_pred", "score")]
+    return _predictions(docs, languages, log_probabilities).select(*others, "predicted.*")
+
+
+def drop_unknown(docs: DataFrame, languages: list[str], log_probabilities: np.ndarray, least: float = 0.5) -> DataFrame:
+    """The documents whose language is told with a score of ``least`` or more, with all their columns as they are."""
+    told = (F.col("predicted.lang_pred") != UNKNOWN) & (F.col("predicted.score") >= least)
+    return _predictions(docs, languages, log_probabilities).where(told).select("record.*")
 
 
 def held_out(fold: int, folds: int) -> Column:

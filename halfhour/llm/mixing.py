@@ -89,11 +89,13 @@ def mix(
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixture itself: documents as often as it takes them, with the columns of ``docs``.
 
-    A document at its source's cut is shortened there, after a whole word. Takes the settings of :func:`mix`.
+    A document at its source's cut is shortened there, after a whole word. Rows that share a ``doc_id`` are taken
+    alike; a row without one can't be looked up and is left out. Takes the settings of :func:`mix`.
     """
-    taken = mix(docs, **settings).where("taken > 0").select("doc_id", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    pieces = F.split("text", f"(?<=[^{SPACES}])(?=[{SPACES}])")
-    text = F.when(left >= F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(pieces, 1, left.cast("int")), ""))
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(copies)).withColumn("text", text).select(docs.columns)
+    taken = mix(docs, **settings).where("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"])
+    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    pieces = F.split("record.text", f"(?<=[^{SPACES}])(?=[{SPACES}])")
+    text = F.when(left >= F.col("size"), F.col("record.text")).otherwise(F.array_join(F.slice(pieces, 1, left.cast("int")), ""))
+    repeated = docs.select("doc_id", F.struct("*").alias("record")).join(taken, "doc_id").withColumn("copy", F.explode(copies))
+    return repeated.select(F.col("record").withField("text", text).alias("record")).select("record.*")

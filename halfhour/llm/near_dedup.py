@@ -224,12 +224,13 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = SIMILARITY)
 
     Shingles are runs of ``width`` words; a text with fewer words is one shingle, one without words has none and is
     linked with nothing. ``component_id`` is the smallest ``doc_id`` reachable over links, and that document is kept.
-    Null texts count as empty; other columns are ignored.
+    Null texts count as empty; other columns are ignored. Rows that share a ``doc_id`` count as one document with
+    several texts; a row without one is linked with nothing.
     """
     sketches = saved(docs.select("doc_id", _sketch(width)("text").alias("s")).select("doc_id", "s.*"), "sketches")
     # One document stands for all with the same set.
     classes = saved(
-        sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")),
+        sketches.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")),
         "shingle-sets",
     )
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
@@ -280,10 +281,10 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = SIMILARITY)
         "components",
     )
     result = sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return result.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents that are kept, one of each group, with all their columns."""
-    return docs.join(near_copies(docs, width, similarity).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The documents that are kept, one of each group, with all their columns. Rows without a ``doc_id`` stay too."""
+    return docs.join(near_copies(docs, width, similarity).where("not kept").select("doc_id"), "doc_id", "left_anti")

@@ -32,7 +32,8 @@ RECORD = "page_id long, url string, record_type string, refers_to long, payload_
 def mark_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFrame:
     """``pages`` with ``refers_to``: for a payload that another record stores, that record's ``page_id``, else null.
 
-    Of equal payloads the largest ``page_id`` stores it. Payloads are compared by SHA-1; null counts as empty.
+    Of equal payloads the largest ``page_id`` stores it. Payloads are compared by SHA-1; null counts as empty. A page
+    without an id always stores its own. Pages that share an id refer to the same record.
     """
     hashed = saved(
         pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"), F.octet_length("html").alias("bytes"))
@@ -48,13 +49,13 @@ def mark_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFra
     return pages.drop("refers_to").join(revisits, "page_id", "left")
 
 
-def record(page_id: int, url: str | None, html: str | None, refers_to: int | None) -> bytes:
+def record(page_id: str | None, url: str | None, html: str | None, refers_to: str | None) -> bytes:
     """One page as a gzip member holding a response record, or a revisit record if ``refers_to`` is given."""
     payload = (html or "").encode("utf-8", "replace")
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{page_id or ''}>",
         "WARC-Target-URI": re.sub(r"[\r\n]", "", url or ""),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
         "Content-Type": "application/http; msgtype=response",
@@ -84,12 +85,13 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
         with store.open_output_stream(f"{folder}/{name}", compression=None) as out:
             for batch in batches:
                 for row in zip(batch["page_id"], batch["url"], batch["html"], batch["refers_to"]):
-                    page_id, url, html, refers_to = (None if pd.isna(v) else v for v in row)
-                    out.write(record(int(page_id), url, html, None if refers_to is None else int(refers_to)))
+                    out.write(record(*(None if pd.isna(v) else v for v in row)))
                     count += 1
         yield pd.DataFrame({"archive": [name], "records": [count]})
 
-    listed = pages.select("page_id", "url", "html", "refers_to").mapInPandas(write, "archive string, records long")
+    # Ids go as text: beside a null, pandas would make them floating-point numbers.
+    ids = [F.col(name).cast("string").alias(name) for name in ("page_id", "refers_to")]
+    listed = pages.select(ids[0], "url", "html", ids[1]).mapInPandas(write, "archive string, records long")
     return saved(listed, "archives")
 
 
@@ -126,7 +128,8 @@ def read_archives(archives: DataFrame, path: str) -> DataFrame:
     """
 
     def number(urn: str | None) -> int | None:
-        return int(urn.strip("<>").rpartition(":")[2]) if urn else None
+        digits = (urn or "").strip("<>").rpartition(":")[2]
+        return int(digits) if digits else None
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = fs.FileSystem.from_uri(path)
@@ -155,5 +158,5 @@ def read_archives(archives: DataFrame, path: str) -> DataFrame:
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[field.split()[0] for field in RECORD.split(", ")])
-    return frame.astype({"refers_to": "Int64"})
+    frame = pd.DataFrame(rows, columns=[field.split()[0] for field in RECORD.split(", ")], dtype=object)
+    return frame.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
