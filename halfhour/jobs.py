@@ -9,6 +9,7 @@ they read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from halfhour.functions import clock
 from halfhour.operators import checks, intervals
 from halfhour.operators.latest import latest_rows
-from halfhour.plans import contracts, marts, profiling, publish, requests, revisions, staging
+from halfhour.plans import contracts, marts, price_forecast, profiling, publish, requests, revisions, staging
 from halfhour.session import fresh_dir
 from halfhour.sources import raw as raw_store
 from halfhour.sources.tables import all_logs, read_table, source_log
 
+log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------------------------------------- staging
 
 
@@ -224,6 +227,28 @@ def imbalance_price_model(spark: SparkSession, folder: str) -> DataFrame:
     return marts.imbalance_price_model(half_hour_fact_frame(spark, folder))
 
 
+# Forecasts are made for the half-hours from here on, by a model of those before.
+FORECAST_FROM = dt.datetime(2026, 1, 1, 0, 0, 0)
+
+
+def day_ahead_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Imbalance prices from 2026 on as forecast when each UTC day began, beside the actual and the week-old price.
+
+    The mean absolute errors of the forecast and of two simple guesses go to the log and to the view
+    ``price_forecast_errors``.
+    """
+    described = price_forecast.describe_prices(latest_imbalance(spark, folder))
+    path = fresh_dir(spark, "price-history")
+    publish.write_table(described, path)
+    described = spark.read.schema(described.schema).parquet(path)
+    first = clock.utc_literal(FORECAST_FROM)
+    forecasts = price_forecast.forecast_prices(described, first)
+    errors = price_forecast.forecast_errors(forecasts, described, first)
+    errors.createOrReplaceTempView("price_forecast_errors")
+    log.info("mean absolute errors of price forecasts: %s", errors.first().asDict())
+    return forecasts
+
+
 def top_price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest imbalance price half-hours of each month."""
     return marts.top_price_spikes(latest_imbalance(spark, folder))
