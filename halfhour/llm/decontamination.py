@@ -197,7 +197,8 @@ def _search(automaton, longest: int | None):
                 )
             yield pd.DataFrame(rows, columns=["n_words", "hits", "items", "cleaned"])
 
-    return search
+    # Otherwise a filter on the result would search every text once more for the columns that follow.
+    return search.asNondeterministic()
 
 
 def hit_words() -> Column:
