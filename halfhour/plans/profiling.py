@@ -153,14 +153,14 @@ def parse_run_log(lines: DataFrame) -> DataFrame:
     text keeps any further commas and is NULL when empty.
     """
     parts = F.split(F.col("line"), ",", 5)
-    logged_at = clock.parse_instant(parts.getItem(0))
-    duration = parts.getItem(3).try_cast("double")
-    error = parts.getItem(4)
+    logged_at = clock.parse_instant(F.get(parts, F.lit(0)))
+    duration = F.get(parts, F.lit(3)).try_cast("double")
+    error = F.get(parts, F.lit(4))
     return lines.select(
         "line",
         logged_at.alias("logged_at"),
-        parts.getItem(1).alias("source"),
-        parts.getItem(2).alias("status"),
+        F.get(parts, F.lit(1)).alias("source"),
+        F.get(parts, F.lit(2)).alias("status"),
         duration.alias("duration_s"),
         F.when(error != "", error).alias("error"),
         ((F.size(parts) == 5) & logged_at.isNotNull() & duration.isNotNull()).alias("parsed"),
