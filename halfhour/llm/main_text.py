@@ -7,6 +7,7 @@ table below, tells main text from everything around it.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -23,14 +24,18 @@ UNSEEN = {"script", "style", "title", "template", "noscript", "iframe", "object"
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, roles and parts of class names or ids that mark what stands around an article.
-AROUND = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
-AROUND_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "form"}
+AROUND = {"nav", "footer", "aside", "button", "dialog", "menu"}
+AROUND_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog"}
 AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|newsletter|subscribe|signup"
     r"|sidebar|widgets?|related|recommended|share|sharing|social|comments?|repl(?:y|ies)|respond|menu|nav|navbar|navigation"
     r"|breadcrumbs?|footer|masthead|popup|modal|overlay|login|toolbar|pagination|copyright)(?:$|[\s_-])",
     re.I,
 )
+# Names that tell how a page is laid out or set, such as has-sidebar or comments-open, say nothing about the element.
+STATE_NAMES = re.compile(r"(?:has|no|not|with|without)[_-].*|.*[_-](?:open|opened|closed|enabled|disabled)", re.I)
+# An element without the page's heading wraps the page if fewer words than these stand outside: so many, and this share.
+FEW_WORDS, FEW_SHARE = 100, 0.1
 # Comments and elements that hold no shown text are skipped whole, up to the page's end if they aren't closed. So is
 # a tag in which the page breaks off.
 _PIECE = re.compile(
@@ -74,40 +79,85 @@ class Block(NamedTuple):
     around: bool
 
 
-def _place(tag: str, attributes: str, in_article: bool, around: bool) -> tuple[bool, bool]:
-    """Whether text in this element stands in an article, and whether it is something around one."""
+class Place(NamedTuple):
+    """Where text stands: in an article, in something around one, and in which of the page's doubtful elements."""
+
+    in_article: bool = False
+    around: bool = False
+    doubtful: int = 0
+
+
+def _place(tag: str, attributes: str, place: Place) -> tuple[Place, bool]:
+    """Where text in this element stands, and whether the element is doubtful: around an article, or a page's wrapper."""
+    if tag == "main":
+        return Place(True), False
+    in_article, around, doubtful = place
     around = around or tag in AROUND or tag == "header" and not in_article
     in_article = in_article or tag in ARTICLE
+    unsure = tag == "form"
     if _TELLING.search(attributes) and tag not in {"html", "body"}:
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names = f"{given.get('class', '')} {given.get('id', '')}"
-        around = around or "hidden" in given or given.get("role") in AROUND_ROLES or bool(AROUND_NAMES.search(names))
-        in_article = in_article or bool(ARTICLE_NAMES.search(names))
-    return in_article, around
+        around = around or "hidden" in given or given.get("role") in AROUND_ROLES
+        unsure = unsure or given.get("role") == "form"
+        for name in f"{given.get('class', '')} {given.get('id', '')}".split():
+            if AROUND_NAMES.search(name):
+                unsure = unsure or not STATE_NAMES.fullmatch(name)
+            elif ARTICLE_NAMES.search(name):
+                in_article = True
+    return Place(in_article, around, doubtful), unsure
+
+
+def _wrappers(parents: list[int], words: list[int], headed: list[bool]) -> list[bool]:
+    """Which doubtful elements wrap the page's text rather than stand around it.
+
+    Element 0 is the page. Every other comes after its parent; ``words`` are those directly in it, links left out, and
+    ``headed`` tells whether a main heading is. An element is a wrapper if it has the heading and more words than
+    stand free outside, or if hardly any stand there. Comments may be longer than their article, but leave it outside.
+    """
+    inside, headed = list(words), list(headed)
+    children: list[list[int]] = [[] for _ in parents]
+    for n in range(len(parents) - 1, 0, -1):
+        inside[parents[n]] += inside[n]
+        headed[parents[n]] |= headed[n]
+        children[parents[n]].append(n)
+    wraps = [True] + [False] * (len(parents) - 1)
+    free = words[0]
+    waiting = [(not headed[n], -inside[n], n) for n in children[0]]
+    heapq.heapify(waiting)
+    while waiting:
+        *_, n = heapq.heappop(waiting)
+        if inside[n] > free if headed[n] else free < min(FEW_WORDS, FEW_SHARE * inside[n]):
+            wraps[n] = True
+            free += words[n]
+            for child in children[n]:
+                heapq.heappush(waiting, (not headed[child], -inside[child], child))
+    return wraps
 
 
 def blocks(html: str | None) -> list[Block]:
     """The page's text blocks in order, character references decoded, white space as single spaces."""
-    found: list[Block] = []
+    found: list[tuple[str, int, int, Place]] = []
     parts: list[str] = []
     linked = links = 0
-    place = (False, False)
-    stack = [("", False, False)]
+    place = Place()
+    stack = [("", place)]
+    # The doubtful elements: the one around each, and whether a main heading stands in it.
+    parents, headed = [0], [False]
 
     def end_block() -> None:
         nonlocal linked
         if parts:
             if words := "".join(parts).split():
-                found.append(Block(" ".join(words), len(words), min(linked, len(words)), *place))
+                found.append((" ".join(words), len(words), min(linked, len(words)), place))
             parts.clear()
             linked = 0
 
     for piece in _PIECE.finditer(html if isinstance(html, str) else ""):
         kind = piece.lastgroup
         if kind == "text":
-            if stack[-1][1:] != place:
+            if stack[-1][1] != place:
                 end_block()
-                place = stack[-1][1:]
+                place = stack[-1][1]
             text = piece["text"]
             text = unescape(text) if "&" in text else text
             parts.append(text)
@@ -121,18 +171,29 @@ def blocks(html: str | None) -> list[Block]:
                     stack.pop()
             if tag not in VOID:
                 links += tag == "a"
-                stack.append((tag, *_place(tag, piece["attributes"], *stack[-1][1:])))
+                inner, unsure = _place(tag, piece["attributes"], stack[-1][1])
+                if unsure:
+                    parents.append(inner.doubtful)
+                    headed.append(False)
+                    inner = inner._replace(doubtful=len(parents) - 1)
+                if tag == "h1" and not inner.around:
+                    headed[inner.doubtful] = True
+                stack.append((tag, inner))
         elif kind == "end":
             tag = piece["end"].lower()
             if tag not in INLINE:
                 end_block()
             for at in range(len(stack) - 1, 0, -1):
                 if stack[at][0] == tag:
-                    links -= sum(open_tag == "a" for open_tag, *_ in stack[at:])
+                    links -= sum(open_tag == "a" for open_tag, _ in stack[at:])
                     del stack[at:]
                     break
     end_block()
-    return found
+    plain = [0] * len(parents)
+    for _, words, linked, at in found:
+        plain[at.doubtful] += 0 if at.around else words - linked
+    wraps = _wrappers(parents, plain, headed)
+    return [Block(text, words, linked, at.in_article, at.around or not wraps[at.doubtful]) for text, words, linked, at in found]
 
 
 def describe(found: list[Block]) -> list[tuple]:

@@ -137,6 +137,24 @@ def test_main_text():
     assert main_text.main_texts([page, None, ""]) == ["A title First part & more. Second one.", "", ""]
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<form id="aspnetForm">{}</form>',
+        '<div class="content-sidebar-wrap">{}</div>',
+        '<div class="has-sidebar"><article class="post comments-open">{}</article></div>',
+        '<form><div class="sidebar-right"><main class="no-sidebar">{}</main></div></form>',
+    ],
+)
+def test_main_text_in_wrappers(wrapper, heading):
+    article = f"<{heading}>A title</{heading}>" + "<p>The old mill by the river was closed for a long winter.</p>" * 12
+    around = "<section class='comments'>" + "<p>I disagree with all of this, and at some length.</p>" * 40 + "</section>"
+    around += "<div class='related'><article><p>Another story that is told on a page of its own, in many more words.</p></article></div>"
+    page = "<body><nav><a>Home</a></nav>" + wrapper.format(article + around) + "<footer>2020</footer>"
+    assert main_text.main_texts([page]) == ["A title" + " The old mill by the river was closed for a long winter." * 12]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 300
     html = [long, long, "short", "short", None, "", long + "x", "\r\n\r\n"]
