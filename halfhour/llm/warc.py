@@ -33,7 +33,7 @@ def mark_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFra
     """``pages`` with ``refers_to``: for a payload that another record stores, that record's ``page_id``, else null.
 
     Of equal payloads the largest ``page_id`` stores it. Payloads are compared by SHA-1; null counts as empty. A page
-    without an id always stores its own. Pages that share an id refer to the same record.
+    without an id always stores its own. Rows that share an id are told apart by their payloads.
     """
     hashed = saved(
         pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"), F.octet_length("html").alias("bytes"))
@@ -45,8 +45,10 @@ def mark_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFra
         hashed.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "repeated-payloads",
     )
-    revisits = saved(hashed.join(repeated, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct(), "revisits")
-    return pages.drop("refers_to").join(revisits, "page_id", "left")
+    revisits = saved(hashed.join(repeated, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
+    pages = pages.drop("refers_to")
+    same = (pages["page_id"] == revisits["page_id"]) & (F.sha1(F.coalesce(pages["html"], F.lit(""))) == revisits["digest"])
+    return pages.join(revisits, same, "left").drop(revisits["page_id"], revisits["digest"])
 
 
 def record(page_id: str | None, url: str | None, html: str | None, refers_to: str | None) -> bytes:

@@ -167,6 +167,15 @@ def test_archives_round_trip(spark, tmp_path):
         assert (got[n].record_type, got[n].refers_to, got[n].html) == (("revisit", 1, None) if n == 0 else ("response", None, text or ""))
 
 
+def test_rows_with_one_page_id_keep_their_payloads(spark):
+    first, second, only = ("<p>a</p>" * 300, "<p>b</p>" * 300, "<p>c</p>" * 300)
+    rows = [(1, first), (1, second), (1, only), (2, first), (3, second)]
+    marked = warc.mark_revisits(spark.createDataFrame([(n, "http://h/", html) for n, html in rows], "page_id long, url string, html string"))
+    assert marked.columns == ["page_id", "url", "html", "refers_to"]
+    got = sorted((r.page_id, r.html, r.refers_to) for r in marked.collect())
+    assert got == [(1, first, 2), (1, second, 3), (1, only, None), (2, first, None), (3, second, None)]
+
+
 def test_text_scores_prefer_familiar_texts(spark):
     texts = [" ".join(words(n, 50, "abcd")) for n in range(80)] + [" ".join(words(5, 50, "wxyz")), None]
     got = context_tree.score(table(spark, texts), language_id.F.col("doc_id") >= 70).orderBy("doc_id").collect()
