@@ -29,8 +29,9 @@ SIMILARITY = 0.8
 # A pair at the threshold shares no band with probability (1 - 0.8**6)**32, below 1 in 10,000.
 BAND_ROWS, BANDS = 6, 32
 BATCH = 32
-# A pair is dropped when the probability that it is similar enough falls below this.
-MISS = 0.001
+# A pair is dropped when the probability that it is similar enough falls below this after any batch. Over all batches
+# that loses 0.005% of the pairs at the threshold, and fewer above it.
+MISS = 0.00001
 # Documents compared with each other in one go.
 BLOCK_GUESTS, BLOCK_MEMBERS = 256, 512
 

@@ -5,8 +5,10 @@ All texts, pages and addresses here are made up for the tests.
 
 import hashlib
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -80,6 +82,18 @@ def test_near_copies_match_all_pairs(spark):
     assert got == {n: (len(s), group[n]) for n, s in enumerate(sets)}
 
 
+def test_few_pairs_at_the_threshold_are_dropped_early():
+    match = 0.8 + 0.2 / 256
+    batch = [math.comb(near_dedup.BATCH, k) * match**k * (1 - match) ** (near_dedup.BATCH - k) for k in range(near_dedup.BATCH + 1)]
+    staying = {0: 1.0}  # probability by number of matches
+    for enough in near_dedup.least_matches(0.8, near_dedup.MISS):
+        after = Counter()
+        for (matches, p), (more, q) in itertools.product(staying.items(), enumerate(batch)):
+            after[matches + more] += p * q
+        staying = {matches: p for matches, p in after.items() if matches >= enough}
+    assert 1 - sum(staying.values()) < 0.0001
+
+
 def test_automaton_matches_every_window():
     rng = random.Random(3)
     for _ in range(500):
