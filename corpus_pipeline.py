@@ -24,8 +24,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents of which benchmark items make up a twentieth or more."""
-    return decontamination.decontaminate(docs, read_table(spark, folder, "benchmark"))
+    """Drops documents of which benchmark items make up a twentieth or more, and cuts items' passages from the others.
+
+    A passage is cut from the length of a window on. Shorter ones are whole items of a few words, which any text may use.
+    """
+    return decontamination.decontaminate(docs, read_table(spark, folder, "benchmark"), longest=decontamination.WINDOW - 1)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -76,6 +76,13 @@ def test_stages(spark, docs, folder, name, stage):
     assert empty.columns == got.columns and empty.count() == 0
 
 
+def test_benchmark_passages_are_cut_from_long_documents(spark, folder):
+    window = " ".join(ITEM.split()[:13])
+    docs = spark.createDataFrame([(1, f"{LONG} {ITEM}. {CLEAN}"), (2, f"{LONG} {window}"), (3, CLEAN)], "doc_id long, text string")
+    got = {row.doc_id: row.text for row in corpus_pipeline.without_benchmarks(spark, docs, folder).collect()}
+    assert got == {1: f"{LONG} . {CLEAN}", 2: f"{LONG} ", 3: CLEAN}
+
+
 def test_repeated_rows_are_mixed_alike(spark, docs):
     twice = docs.where("doc_id = 1")
     assert ids(mixing.mixed_documents(twice, share=2.0)) == {1: 4}
