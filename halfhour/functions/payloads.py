@@ -12,12 +12,16 @@ so only the requested fields are built even for multi-megabyte responses.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructField, StructType
 
 DECIMAL = DecimalType(18, 6)
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Key of the record that marks the end of a payload while it is parsed.
+END = "_end"
 
 
 def decimals(*names: str) -> list[tuple[str, DataType]]:
@@ -40,26 +44,43 @@ def array_of(struct: StructType) -> ArrayType:
     return ArrayType(struct)
 
 
-def _values(payload: Column, kind: DataType) -> Column:
-    """The payload as the only element of an array: it must be one whole JSON value with nothing after it."""
-    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(kind), STRICT)
+def _parsed(payload: Column, element: DataType, mark: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the payload parsed as the first element of an array, in front of ``mark``.
+
+    Exactly one JSON value gives two elements with the mark as the second. A payload that closes the array itself, or has
+    text after its value, doesn't. The payload is parsed once: ``use`` gets it as a lambda's variable, since an expression
+    that is used twice would be parsed twice.
+    """
+    values = F.from_json(F.concat(F.lit("["), payload, F.lit(","), mark, F.lit("]")), ArrayType(element), STRICT)
+    return F.transform(F.array(values), use)[0]
+
+
+def _length(payload: Column) -> Column:
+    """What marks the end of a payload: its own length, which no payload has after its value by chance."""
+    return F.octet_length(payload).cast("string")
 
 
 def is_json(payload: Column) -> Column:
     """Whether the payload is exactly one valid JSON value; false for NULL and blank text."""
-    return F.coalesce(F.size(_values(payload, StringType())) == 1, F.lit(False))
+    end = _length(payload)
+    return F.coalesce(_parsed(payload, StringType(), end, lambda v: (F.size(v) == 2) & (v[1] == end)), F.lit(False))
 
 
 def value_at(payload: Column, path: list[str], leaf: DataType) -> Column:
-    """The value at ``path`` (keys from the root), or NULL when absent, of another type or in invalid JSON."""
+    """The value at ``path`` (one key or more, from the root), or NULL when absent, of another type or in invalid JSON."""
     schema = leaf
     for key in reversed(path):
         schema = StructType([StructField(key, schema)])
-    values = _values(payload, schema)
-    parsed = F.when(F.size(values) == 1, values[0])
-    for key in path:
-        parsed = parsed.getField(key)
-    return parsed
+    end = _length(payload)
+
+    def found(values: Column) -> Column:
+        value = values[0]
+        for key in path:
+            value = value.getField(key)
+        return F.when((F.size(values) == 2) & (values[1][END] == end), value)
+
+    root = StructType([*schema.fields, StructField(END, StringType())])
+    return _parsed(payload, root, F.concat(F.lit(f'{{"{END}":'), end, F.lit("}")), found)
 
 
 def record_array(payload: Column, path: list[str], element: StructType) -> Column:

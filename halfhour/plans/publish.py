@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -116,13 +117,24 @@ def read_published(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, D
     return {model: _stored(spark, model, path) for model, path in paths.items()}
 
 
-def _stored(spark: SparkSession, model: str, path: str) -> DataFrame:
-    """One stored table, read with its model's schema: a model without rows has no file to infer it from."""
-    if model not in staging.MODELS:
-        return spark.read.parquet(path)
+def no_rows(spark: SparkSession, model: str) -> DataFrame:
+    """Staging model ``model`` without any response."""
     empty = spark.createDataFrame([], "source string, endpoint string, raw_id bigint, ingested_at timestamp_ntz, payload string")
-    schema = staging.stage(model, empty).schema
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return staging.stage(model, empty)
+
+
+def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A stored table, read with the schema of ``like``: a table without rows may have no file, or not even a folder."""
+    try:
+        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return like.limit(0)
+
+
+def _stored(spark: SparkSession, model: str, path: str) -> DataFrame:
+    return read_stored(spark, path, no_rows(spark, model)) if model in staging.MODELS else spark.read.parquet(path)
 
 
 # Marts in the order they are built: each step reads the staging tables and the marts stored by the steps before it.

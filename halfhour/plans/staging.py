@@ -111,6 +111,9 @@ def _explode(df: DataFrame, records, alias: str = "r") -> DataFrame:
     return df.select("ingested_at", F.explode(records).alias(alias))
 
 
+PERIOD_COLUMNS = ["start_time", "end_time", "settlement_date", "settlement_period"]
+
+
 def _ci_period(start_text: str, end_text: str) -> list:
     start = clock.parse_instant(F.col(start_text))
     return [
@@ -143,10 +146,10 @@ def stg_ci_national_generation(raw: DataFrame) -> DataFrame:
     r = _explode(
         _endpoint(raw, "generation"), record_array_or_object(F.col("payload"), "data", GENERATION_RECORD)
     )
-    g = r.select("ingested_at", "r.from", "r.to", F.explode("r.generationmix").alias("g"))
+    g = r.select("ingested_at", *_ci_period("r.from", "r.to"), F.explode("r.generationmix").alias("g"))
     return g.select(
         "ingested_at",
-        *_ci_period("from", "to"),
+        *PERIOD_COLUMNS,
         F.col("g.fuel").alias("fuel"),
         as_decimal(F.col("g.perc")).alias("fuel_perc"),
     )
@@ -155,7 +158,7 @@ def stg_ci_national_generation(raw: DataFrame) -> DataFrame:
 def regional_regions(raw: DataFrame) -> DataFrame:
     """Regional responses exploded to one row per region per half-hour (shared by the two regional models)."""
     r = _explode(_endpoint(raw, "regional"), record_array(F.col("payload"), ["data"], REGIONAL_RECORD))
-    return r.select("ingested_at", "r.from", "r.to", F.explode("r.regions").alias("g"))
+    return r.select("ingested_at", *_ci_period("r.from", "r.to"), F.explode("r.regions").alias("g"))
 
 
 def stg_ci_regional(raw: DataFrame, regions: DataFrame | None = None) -> DataFrame:
@@ -163,7 +166,7 @@ def stg_ci_regional(raw: DataFrame, regions: DataFrame | None = None) -> DataFra
     g = regional_regions(raw) if regions is None else regions
     return g.select(
         "ingested_at",
-        *_ci_period("from", "to"),
+        *PERIOD_COLUMNS,
         as_int(F.col("g.regionid")).alias("region_id"),
         F.col("g.dnoregion").alias("region_name"),
         F.col("g.shortname").alias("region_shortname"),
@@ -175,11 +178,11 @@ def stg_ci_regional(raw: DataFrame, regions: DataFrame | None = None) -> DataFra
 def stg_ci_regional_generation(raw: DataFrame, regions: DataFrame | None = None) -> DataFrame:
     """Regional generation mix: one row per fuel per region; a region with an empty mix gives none."""
     g = regional_regions(raw) if regions is None else regions
-    m = g.select("ingested_at", "from", "to", F.col("g.regionid").alias("regionid"), F.explode("g.generationmix").alias("m"))
+    m = g.select("ingested_at", *PERIOD_COLUMNS, as_int(F.col("g.regionid")).alias("region_id"), F.explode("g.generationmix").alias("m"))
     return m.select(
         "ingested_at",
-        *_ci_period("from", "to"),
-        as_int(F.col("regionid")).alias("region_id"),
+        *PERIOD_COLUMNS,
+        "region_id",
         F.col("m.fuel").alias("fuel"),
         as_decimal(F.col("m.perc")).alias("fuel_perc"),
     )

@@ -13,7 +13,7 @@ lives in a checkpoint folder; restarting from the same checkpoint resumes where
   those dates. Resolution is a max over rows, so replaying a batch after a failure gives the same table.
   The merged rows are first written to a per-batch scratch folder, and the table is overwritten from there,
   never from a plan that still reads the partitions being replaced.
-* Validation appends labels and the quarantine under per-batch folders, overwritten on replay.
+* Validation stores each response once, by its label, under per-batch folders that are overwritten on replay.
 """
 
 from __future__ import annotations
@@ -221,42 +221,37 @@ def stream_latest(
     return out_path
 
 
-def stream_validate(
-    spark: SparkSession, landings: dict[str, str], folder: str, max_files_per_trigger: int | None = None
-) -> tuple[str, str]:
-    """Labels every response as it lands; appends labels, the non-ok responses (the quarantine) and the ok
-    responses in raw-frame shape (``<folder>/accepted``, what staging reads).
+def read_latest(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Latest-value table ``table`` as :func:`stream_latest` keeps it under ``path``; empty if nothing has arrived yet."""
+    spec = LATEST_TABLES[table]
+    state = spec.resolve(publish.no_rows(spark, spec.model)).select(*spec.columns)
+    return publish.read_stored(spark, path, spec.publish(state) if spec.publish is not None else state)
+
+
+def stream_validate(spark: SparkSession, landings: dict[str, str], path: str, checkpoints: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Labels every response as it lands and stores it once, by label, in one table; returns the table.
 
-    One query per publisher log. Each micro-batch writes under ``batch=<source>-<id>`` folders, overwritten
-    if the batch is replayed, so every response is labelled exactly once. Returns the labels and quarantine
-    paths.
+    The table has the layout of :func:`halfhour.plans.publish.write_validation`, within a folder for each micro-batch:
+    ``ok`` responses are what staging reads, the others are the quarantine. A batch that is replayed overwrites its own
+    folder, so every response is labelled exactly once.
     """
-    labels, quarantine = f"{folder}/labels", f"{folder}/quarantine"
     queries = []
     for source, landing in landings.items():
 
         def each(batch: DataFrame, batch_id: int, source: str = source) -> None:
-            labelled = publish.label_payloads(batch).withColumn("batch", F.lit(f"{source}-{batch_id}"))
-            scratch = f"{folder}/scratch/{source}-{batch_id}"
-            labelled.select(*publish.VALIDATION_COLUMNS, "payload", "batch").write.mode("overwrite").parquet(scratch)
-            done = spark.read.parquet(scratch)
-            accepted = publish.ok_only(done).select("source", "endpoint", "raw_id", "ingested_at", "payload", "batch")
-            outputs = (
-                (labels, done.drop("payload")),
-                (quarantine, done.where(F.col("status") != "ok")),
-                (f"{folder}/accepted", accepted),
-            )
-            for path, rows in outputs:
-                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+            labelled = publish.label_payloads(batch).select(*publish.VALIDATION_COLUMNS, "payload", F.lit(f"{source}-{batch_id}").alias("batch"))
+            writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("batch", "status", "source", "endpoint").parquet(path)
 
         q = (
             raw_stream(spark, landing, source, max_files_per_trigger)
             .writeStream.foreachBatch(each)
-            .option("checkpointLocation", f"{folder}/checkpoint/{source}")
+            .option("checkpointLocation", f"{checkpoints}/{source}")
             .trigger(availableNow=True)
             .start()
         )
         queries.append(q)
     for q in queries:
         _run(q)
-    return labels, quarantine
+    nothing = spark.createDataFrame([], "source string, endpoint string, raw_id bigint, ingested_at timestamp_ntz, payload string")
+    return publish.read_stored(spark, path, publish.label_payloads(nothing).select(*publish.VALIDATION_COLUMNS, "payload"))

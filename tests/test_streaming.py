@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfhour import jobs
-from halfhour.plans import revisions
+from halfhour.plans import publish, revisions, staging
+from halfhour.sources.raw import raw_frame
 from halfhour.streaming import pipelines
 from tests.fixtures import BAD_PAYLOADS, RESPONSES, write_folder
 
@@ -46,7 +47,7 @@ def test_latest_tables_equal_batch(spark, folder, tmp_path, table, source, log,
         path = pipelines.stream_latest(spark, landing, source, table, work)
     # A restart with nothing new changes nothing.
     path = pipelines.stream_latest(spark, landing, source, table, work)
-    got = spark.read.parquet(path).select(*columns)
+    got = pipelines.read_latest(spark, table, path).select(*columns)
     assert _same(got, getattr(jobs, table)(spark, str(folder)).select(*columns))
 
 
@@ -61,11 +62,25 @@ def test_staging_stream_equals_batch(spark, folder, tmp_path):
 
 
 def test_validation_stream_labels_each_response_once(spark, folder, tmp_path):
-    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    landing, out, cps = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
     for _ in _land_in_reverse(spark, folder, "elexon_raw", landing):
-        labels, quarantine = pipelines.stream_validate(spark, {"elexon": landing}, work)
-    labels, quarantine = pipelines.stream_validate(spark, {"elexon": landing}, work)
+        pipelines.stream_validate(spark, {"elexon": landing}, out, cps)
+    got = pipelines.stream_validate(spark, {"elexon": landing}, out, cps)
     want = jobs.validate_payloads(spark, str(folder)).where("source = 'elexon'")
-    got = spark.read.parquet(labels).select(*want.columns)
-    assert _same(got, want)
-    assert spark.read.parquet(quarantine).count() == want.where("status != 'ok'").count()
+    assert _same(got.select(*want.columns), want)
+
+
+@pytest.mark.parametrize("rows", ["none of its endpoint", "none"])
+def test_streams_without_rows_end_like_batch_jobs(spark, folder, tmp_path, rows):
+    log = spark.read.parquet(str(folder / "elexon_raw.parquet")).where("endpoint != 'market-index'" if rows != "none" else "false")
+    landing = str(tmp_path / "landing")
+    log.write.parquet(landing)
+    path = pipelines.stream_latest(spark, landing, "elexon", "market_price", str(tmp_path / "price"))
+    assert pipelines.read_latest(spark, "market_price", path).count() == 0
+    paths = pipelines.stream_staging(spark, landing, "elexon", str(tmp_path / "out"), str(tmp_path / "cp"))
+    staged = publish.read_published(spark, paths)
+    assert staged["stg_elexon_market_index"].count() == 0
+    raw = raw_frame(log, "elexon")
+    assert all(_same(table, staging.stage(model, raw)) for model, table in staged.items())
+    labelled = pipelines.stream_validate(spark, {"elexon": landing}, str(tmp_path / "labels"), str(tmp_path / "labels-cp"))
+    assert labelled.count() == log.count()
