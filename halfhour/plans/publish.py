@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from halfhour.functions.payloads import is_json, value_at
 from halfhour.plans import marts, revisions, staging
+from halfhour.plans.maintained import spread
 
 # Where each endpoint keeps its record array, as keys from the payload root.
 RECORD_PATHS = {"neso": ["result", "records"]}
@@ -74,11 +75,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, rows_
     By default the rows are rebalanced on the partition column: adaptive execution sizes the write tasks from
     the real data and splits a value holding a large share of the rows (a date re-fetched over and over)
     across several tasks. When every value is known to hold a bounded number of rows (a fact table with 48
-    half-hours per date), a plain hash repartition is used instead, which keeps
-    small tables from being written by a single task.
+    half-hours per date), :func:`maintained.spread` is used instead, which keeps small tables from being written
+    by a single task.
     """
     if partition_by and rows_per_value_bounded:
-        df.repartition(partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        spread(df, partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     elif partition_by:
         df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     else:

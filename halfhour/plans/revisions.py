@@ -136,6 +136,12 @@ def market_price(stg_market_index: DataFrame) -> DataFrame:
     )
 
 
+def latest_generation_mix(stg_generation: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Newest share of each fuel per half-hour (and ``by``); ties: the greater share."""
+    keys = ["start_time", *by]
+    return latest_rows(stg_generation.select(*keys, "fuel", "ingested_at", "fuel_perc"), keys + ["fuel"], ties=["fuel_perc"])
+
+
 def generation_share(
     stg_generation: DataFrame,
     by: Sequence[str] = (),
@@ -146,9 +152,7 @@ def generation_share(
     Percentages are summed as published, not rescaled. ``fuels`` match exactly, case included.
     """
     keys = ["start_time", *by]
-    latest = latest_rows(
-        stg_generation.select(*keys, "fuel", "ingested_at", "fuel_perc"), keys + ["fuel"], ties=["fuel_perc"]
-    )
+    latest = latest_generation_mix(stg_generation, by)
     renewable = F.when(F.col("fuel").isin(list(fuels)), F.col("fuel_perc")).otherwise(F.lit(0))
     return latest.groupBy(*keys).agg(
         F.coalesce(F.sum(renewable), F.lit(0)).cast("double").alias("renewable_perc"),
