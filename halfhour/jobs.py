@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from halfhour.functions import clock
 from halfhour.operators import checks, intervals
 from halfhour.operators.latest import latest_rows
-from halfhour.plans import contracts, marts, price_forecast, profiling, publish, requests, revisions, staging
+from halfhour.plans import contracts, marts, price_forecast, price_levels, profiling, publish, requests, revisions, staging
 from halfhour.session import fresh_dir
+from halfhour.sources import archive
 from halfhour.sources import raw as raw_store
 from halfhour.sources.tables import all_logs, read_table, source_log
 
@@ -391,6 +392,14 @@ def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     return publish.row_counts(publish.publish_marts(spark, _published_staging(spark, folder), fresh_dir(spark, "marts")))
 
 
+def archive_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives the logs with each distinct payload stored once, checks that they can be restored, and lists the payloads."""
+    logs, path = all_logs(spark, folder), fresh_dir(spark, "archive")
+    archived = archive.archive(logs, path)
+    archive.check(logs, path)
+    return archive.payload_summary(archived)
+
+
 def land_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Appends every stored response of the three logs to a partitioned raw store, and returns what landed."""
     landed = raw_store.land_snapshots(all_logs(spark, folder), fresh_dir(spark, "raw-store"))
@@ -465,6 +474,22 @@ def revision_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def remaining_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The history requests that the requested spans still need, given what is stored."""
+    catalogue = read_table(spark, folder, "endpoint_catalogue")
+    return requests.remaining_backfill_requests(_spans(spark, folder), catalogue, _endpoint_rows(spark, folder, "start_time"))
+
+
+def request_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The full address of every planned backfill and refresh request."""
+    backfill, refresh = backfill_requests(spark, folder), revision_requests(spark, folder)
+    planned = backfill.select(F.lit("backfill").alias("origin"), F.col("span_id").alias("origin_id"), *requests.REQUEST_COLUMNS, "year").unionByName(
+        refresh.select(F.lit("refresh").alias("origin"), F.col("run_id").alias("origin_id"), *requests.REQUEST_COLUMNS), allowMissingColumns=True
+    )
+    addressed = requests.request_addresses(planned, read_table(spark, folder, "endpoint_addresses"))
+    return addressed.select("origin", "origin_id", "source", "endpoint", "request_no", "url")
+
+
 # ------------------------------------------------------------------------------------------- profiling
 
 
@@ -599,3 +624,20 @@ def embedded_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def price_spread_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC date, the lowest and highest imbalance price and their spread."""
     return marts.price_spread_daily(latest_imbalance(spark, folder))
+
+
+def known_at_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What the newest known intensity, price and demand were at each scheduler tick, unaware of anything later."""
+    values = {"intensity_actual": stg_ci_national, "system_buy_price": stg_elexon_imbalance, "national_demand": stg_elexon_demand_outturn}
+    staged = {name: model(spark, folder) for name, model in values.items()}
+    return marts.known_at(read_table(spark, folder, "refresh_runs"), staged)
+
+
+def forecast_at_price_creation(spark: SparkSession, folder: str) -> DataFrame:
+    """The demand forecast for each half-hour that was public when its imbalance price was created."""
+    return marts.forecast_at_price_creation(latest_imbalance(spark, folder), latest_demand_forecast(spark, folder))
+
+
+def price_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date, the mean imbalance price and the price level it belongs to."""
+    return price_levels.price_level_shifts(latest_imbalance(spark, folder))

@@ -12,12 +12,15 @@ whole timeline in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfhour.functions import clock
+from halfhour.functions.clock import as_utc_wall
+from halfhour.operators.asof import greatest_as_of
 from halfhour.operators.latest import latest_rows
 from halfhour.operators.stats import correlation_and_slope, error_metrics
 from halfhour.plans.revisions import is_settled
@@ -642,3 +645,28 @@ def price_spread_daily(imbalance: DataFrame) -> DataFrame:
         F.max(p).alias("max_price"),
         (F.max(p) - F.min(p)).alias("spread"),
     )
+
+
+def known_at(runs: DataFrame, staged: Mapping[str, DataFrame]) -> DataFrame:
+    """Per run and measure, the newest half-hour known at the run's ``as_of``, its value then, and its age in minutes.
+
+    ``staged`` maps each measure, a column, to the staging table that has it. A response counts from its landing on, so later
+    revisions and backfills never change a run's rows. All three are NULL where nothing was known.
+    """
+    ticks = runs.select("run_id", as_utc_wall(runs, "as_of").alias("as_of"))
+    asked = ticks.withColumn("measure", F.explode(F.array(*[F.lit(name) for name in staged])))
+    values = [
+        table.select(F.lit(name).alias("measure"), "ingested_at", "start_time", F.col(name).cast("decimal(18,6)").alias("value")) for name, table in staged.items()
+    ]
+    known = reduce(DataFrame.unionByName, values).where("start_time is not null and value is not null")
+    found = greatest_as_of(asked, known, ["measure"], "as_of", "ingested_at", F.struct("start_time", "ingested_at", "value"), "known")
+    age = clock.minutes_between(clock.period_end(F.col("known.start_time")), F.col("as_of"))
+    return found.select("run_id", "measure", "as_of", "known.start_time", "known.value", age.alias("age_min"))
+
+
+def forecast_at_price_creation(imbalance: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per half-hour with a price, the last demand forecast published by the time the price was created; NULL if none was."""
+    priced = imbalance.where("start_time is not null").select("start_time", "created_datetime", "system_buy_price")
+    latest = F.struct("publish_time", "national_demand_forecast")
+    found = greatest_as_of(priced, forecasts, ["start_time"], "created_datetime", "publish_time", latest, "known")
+    return found.select(*priced.columns, "known.publish_time", "known.national_demand_forecast")

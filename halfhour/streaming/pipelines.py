@@ -48,7 +48,7 @@ def raw_stream(spark: SparkSession, landing: str, source: str, max_files_per_tri
     return raw_frame(reader.parquet(landing), source)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -79,7 +79,7 @@ def stream_staging(
         queries.append(q)
         paths[model] = path
     for q in queries:
-        _run(q)
+        run_to_end(q)
     return paths
 
 
@@ -110,7 +110,7 @@ def stream_latest(
         .trigger(availableNow=True)
         .start()
     )
-    _run(q)
+    run_to_end(q)
     return out_path
 
 
@@ -145,6 +145,6 @@ def stream_validate(spark: SparkSession, landings: dict[str, str], path: str, ch
         )
         queries.append(q)
     for q in queries:
-        _run(q)
+        run_to_end(q)
     nothing = spark.createDataFrame([], "source string, endpoint string, raw_id bigint, ingested_at timestamp_ntz, payload string")
     return publish.read_stored(spark, path, publish.label_payloads(nothing).select(*publish.VALIDATION_COLUMNS, "payload"))

@@ -17,6 +17,7 @@ TABLES = [
     "neso_raw",
     "probe_log",
     "endpoint_catalogue",
+    "endpoint_addresses",
     "backfill_spans",
     "refresh_runs",
 ]
