@@ -11,7 +11,7 @@ sent back to the chunks that asked, which then score their texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,16 +19,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfhour.llm.shingles import slices, word_hashes
-from halfhour.llm.store import CAPITALS, SPACES, bucketed, saved
+from halfhour.llm.store import CAPITALS, bucketed, saved
 
 # Bytes of context. A key holds a context and the byte after it; words have negative keys.
 DEPTH = 5
 END_OF_TEXT = -1
+# Text that a chunk holds, about: one task counts and scores it at a time.
+CHUNK_BYTES = 16 << 20
+SMALL = bytes.maketrans(CAPITALS.encode(), CAPITALS.lower().encode())
 # Byte sequences of this length (two bytes and the next) tie the tree's top to its branches: at most 2**24 of them,
 # far fewer in UTF-8 text.
 TOP = 2
 
 
+def _plain(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """Slices of the texts as they count: words in small ASCII letters with single spaces between them."""
+    for part in slices(texts):
+        yield [b" ".join(text.translate(SMALL).split()) for text in part]
+
+
+def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, in any order, and how often each occurs or the sum of its counts. Hashing beats sorting here."""
+    place, found = pd.factorize(keys)
+    return found, np.bincount(place, counts, len(found)).astype(np.int64)
+
+
 def byte_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all bytes of the texts, each text's end included, and where each text starts among them."""
     pad = bytes(DEPTH)
@@ -56,9 +71,8 @@ def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     chunk, held = None, []
 
     def summed() -> pd.DataFrame:
-        keys, place = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([n for _, n in held]), len(keys))
-        return pd.DataFrame({"chunk": chunk, "key": keys, "n": counts.astype(np.int64)})
+        keys, counts = _counted(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
+        return pd.DataFrame({"chunk": chunk, "key": keys, "n": counts})
 
     for batch in batches:
         for (number, held_out), rows in batch.groupby(["chunk", "held_out"], sort=False):
@@ -66,9 +80,9 @@ def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield summed()
                 held = []
             chunk = number
-            for texts in slices(rows["text"]):
+            for texts in _plain(rows["text"]):
                 for keys in (byte_keys(texts)[0], word_keys(texts)[0], np.full(len(texts), END_OF_TEXT)):
-                    found, counts = np.unique(keys, return_counts=True)
+                    found, counts = _counted(keys)
                     held.append((found, counts * (not held_out)))
             if len(held) > 60:
                 whole = summed()
@@ -84,15 +98,31 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6))
 
 
+def _nodes(keys: np.ndarray, level: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tree's nodes of one depth and bit, in order, the first key of each, and each key's node."""
+    return np.unique((keys & ((1 << 8 * (depth + 1)) - 1)) >> (8 - level), return_index=True, return_inverse=True)
+
+
+def _branches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How well each branch codes the training texts, as a logarithm, for the nodes where it leaves the tree's top."""
+    rows = pd.concat([*batches, pd.DataFrame({"key": [], "n": []}, dtype="int64")])
+    for level in range(8 if len(rows) else 0):
+        top = Estimates(rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.float64), level, TOP, DEPTH)
+        yield pd.DataFrame({"level": level, "node": top.nodes, "weighted": top.weighted})
+
+
 class Estimates:
-    """For one binary decision of every key, the estimate and the weight of each depth from ``low`` to ``high``."""
+    """For one binary decision of every key, the estimate and the weight of each depth from ``low`` to ``high``.
+
+    ``deeper`` has, for the contexts one byte longer than ``high``, in order, how well they code with all below them.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, level: int, low: int, high: int):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, level: int, low: int, high: int, deeper: np.ndarray | None = None):
         bit = (keys >> (7 - level)) & 1
         self.estimate, self.weight, self.seen = {}, {}, {}
-        below = None
+        below = None if deeper is None else (_nodes(keys, level, high + 1)[1], deeper)
         for depth in range(high, low - 1, -1):
-            nodes, first, place = np.unique((keys & ((1 << 8 * (depth + 1)) - 1)) >> (8 - level), return_index=True, return_inverse=True)
+            nodes, first, place = _nodes(keys, level, depth)
             ones = np.bincount(place, counts * bit, len(nodes))
             both = np.bincount(place, counts, len(nodes))
             zeros = both - ones
@@ -104,6 +134,7 @@ class Estimates:
                 weighted = np.logaddexp(own, longer) - np.log(2)
                 weight = 1 / (1 + np.exp(np.clip(longer - own, -500, 500)))
             below = first, weighted
+            self.nodes, self.weighted = nodes, weighted
             self.estimate[depth] = (np.where(bit == 1, ones[place], zeros[place]) + 0.5) / (both[place] + 1)
             self.weight[depth] = weight[place]
             self.seen[depth] = both[place] > 0
@@ -120,9 +151,9 @@ class Estimates:
         return longer
 
 
-def _weigh(top_keys: np.ndarray, top_counts: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _weigh(top_keys: np.ndarray, top_counts: np.ndarray, branches: list[np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Turns keys and counts into log10 probabilities. Whole branches, all keys with the same last two bytes of
-    context, must come together; the top of the tree is weighed against branches of that depth."""
+    context, must come together. ``branches`` has what :func:`_branches` found, for each bit in order of the nodes."""
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([*batches, pd.DataFrame({"key": [], "n": []}, dtype="int64")])
@@ -133,7 +164,7 @@ def _weigh(top_keys: np.ndarray, top_counts: np.ndarray) -> Callable[[Iterator[p
         at = np.searchsorted(top_keys, keys & ((1 << 8 * (TOP + 1)) - 1))
         for level in range(8):
             chance = Estimates(keys, counts, level, TOP, DEPTH).mixed()
-            top = Estimates(top_keys, top_counts, level, 0, TOP)
+            top = Estimates(top_keys, top_counts, level, 0, TOP - 1, branches[level])
             for depth in range(TOP - 1, -1, -1):
                 own, weight = top.estimate[depth][at], top.weight[depth][at]
                 mix = np.where(np.isnan(chance), own, weight * own + (1 - weight) * chance)
@@ -153,25 +184,24 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     the words' smoothed frequencies; ``score`` is the context tree's. Both count the end as a token. Without training
     texts every byte decision is even. Other columns are ignored.
     """
-    plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{SPACES}]+", " "))
-    # A scan task's documents are a chunk, so each task writes a single bucket.
-    texts = bucketed(
-        docs.select(
-            F.spark_partition_id().alias("chunk"), "doc_id", held_out.alias("held_out"), F.translate(plain, CAPITALS, CAPITALS.lower()).alias("text")
-        ),
-        "texts",
-        "chunk",
-    )
-    asked = saved(texts.select("chunk", "held_out", "text").mapInPandas(_gather, "chunk int, key long, n long"), "asked")
+    size = docs.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    rows_per_chunk = max(1, size.rows * CHUNK_BYTES // max(1, size.bytes))
+    # Rows are numbered from another start in each scan task, so a chunk lies in one task and is written to one bucket.
+    chunk = F.floor(F.monotonically_increasing_id() / F.lit(rows_per_chunk)).cast("long")
+    texts = bucketed(docs.select(chunk.alias("chunk"), "doc_id", held_out.alias("held_out"), "text"), "texts", "chunk")
+    asked = saved(texts.select("chunk", "held_out", "text").mapInPandas(_gather, "chunk long, key long, n long"), "asked")
     totals = saved(asked.groupBy("key").agg(F.sum("n").alias("n")), "totals")
     sequences, words = totals.where("key >= 0"), totals.where("key < 0")
     train = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
 
     top = sequences.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (TOP + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
     top = top.toPandas().sort_values("key")
-    weigh = _weigh(top["key"].to_numpy(np.int64), top["n"].to_numpy(np.float64))
     branch = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * TOP) - 1))
-    values = sequences.repartition(branch).mapInPandas(weigh, "key long, value double")
+    dealt = sequences.repartition(branch)
+    nodes = dealt.mapInPandas(_branches, "level int, node long, weighted double").toPandas().sort_values("node")
+    branches = [nodes["weighted"][nodes["level"] == level].to_numpy() for level in range(8)]
+    weigh = _weigh(top["key"].to_numpy(np.int64), top["n"].to_numpy(np.float64), branches)
+    values = dealt.mapInPandas(weigh, "key long, value double")
     values = saved(values.union(words.select("key", F.col("n").cast("double"))), "values")
     answers = asked.select("chunk", "key").join(values, "key")
 
@@ -179,15 +209,14 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         return np.log10((counts + 0.5) / (train.tokens + 0.5 * (train.kinds + 1)))
 
     def scored(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        order = np.argsort(known["key"].to_numpy())
-        keys, values = known["key"].to_numpy()[order], known["value"].to_numpy()[order]
-        end = values[np.searchsorted(keys, END_OF_TEXT)]
+        keys, values = pd.Index(known["key"]), known["value"].to_numpy()
+        end = values[keys.get_loc(END_OF_TEXT)]
         out = []
-        for texts in slices(rows["text"]):
+        for texts in _plain(rows["text"]):
             sequences, starts = byte_keys(texts)
-            bytewise = np.add.reduceat(values[np.searchsorted(keys, sequences)], starts)
+            bytewise = np.add.reduceat(values[keys.get_indexer(sequences)], starts)
             tokens, bounds = word_keys(texts)
-            counts = values[np.searchsorted(keys, tokens)]
+            counts = values[keys.get_indexer(tokens)]
             sums = np.r_[0.0, np.cumsum(log_chance(counts))]
             seen = np.r_[0, np.cumsum(counts > 0)]
             out.append(
