@@ -25,7 +25,7 @@ from halfhour.llm.store import CAPITALS, bucketed, saved
 DEPTH = 5
 END_OF_TEXT = -1
 # Text that a chunk holds, about: one task counts and scores it at a time.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 SMALL = bytes.maketrans(CAPITALS.encode(), CAPITALS.lower().encode())
 # Byte sequences of this length (two bytes and the next) tie the tree's top to its branches: at most 2**24 of them,
 # far fewer in UTF-8 text.
@@ -186,8 +186,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     size = docs.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
     rows_per_chunk = max(1, size.rows * CHUNK_BYTES // max(1, size.bytes))
-    # Rows are numbered from another start in each scan task, so a chunk lies in one task and is written to one bucket.
-    chunk = F.floor(F.monotonically_increasing_id() / F.lit(rows_per_chunk)).cast("long")
+    # A chunk is named by its first row. The number's lower 33 bits count the rows of one scan task, so a chunk lies in one task
+    # and is written to one bucket.
+    row = F.monotonically_increasing_id()
+    chunk = row - row.bitwiseAND(F.lit((1 << 33) - 1)) % F.lit(rows_per_chunk)
     texts = bucketed(docs.select(chunk.alias("chunk"), "doc_id", held_out.alias("held_out"), "text"), "texts", "chunk")
     asked = saved(texts.select("chunk", "held_out", "text").mapInPandas(_gather, "chunk long, key long, n long"), "asked")
     totals = saved(asked.groupBy("key").agg(F.sum("n").alias("n")), "totals")
