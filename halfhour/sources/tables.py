@@ -2,7 +2,7 @@
 
 A data folder holds one Parquet dataset per table, named ``<table>.parquet``: the three response logs
 (``ci_raw``, ``elexon_raw``, ``neso_raw``), the poller's run log ``probe_log``, and the request-planning tables
-``endpoint_catalogue``, ``backfill_spans`` and ``refresh_runs``.
+``endpoint_catalogue``, ``endpoint_addresses``, ``backfill_spans`` and ``refresh_runs``.
 """
 
 from __future__ import annotations
