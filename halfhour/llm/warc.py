@@ -24,7 +24,8 @@ from halfhour.llm.store import saved
 
 # Equal payloads shorter than this are stored every time: a revisit record would hardly be smaller.
 SMALLEST_REVISIT = 1000
-READ_BYTES = 1 << 20
+# Read from an archive at once, and payload handed on at once.
+READ_BYTES, BATCH_BYTES = 1 << 16, 8 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, html string"
 
@@ -98,7 +99,7 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
 
 
 def members(source: BinaryIO) -> Iterator[bytes]:
-    """The contents of a file's gzip members, one after the other."""
+    """The contents of a file's gzip members, one after the other; a member cut short raises an error."""
     unpacker, held, rest = zlib.decompressobj(31), [], b""
     while data := rest or source.read(READ_BYTES):
         held.append(unpacker.decompress(data))
@@ -106,7 +107,7 @@ def members(source: BinaryIO) -> Iterator[bytes]:
         if unpacker.eof:
             yield b"".join(held)
             unpacker, held = zlib.decompressobj(31), []
-    if any(held):
+    if held:
         raise ValueError("the archive ends within a record")
 
 
@@ -126,7 +127,8 @@ def read_archives(archives: DataFrame, path: str) -> DataFrame:
     """All records of the listed archives, one row each.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1 in hex) describe the full payload also for revisits, whose ``html``
-    is null. A response whose payload doesn't match its digest, or an incomplete archive, stops the job.
+    is null. A response whose payload doesn't match its digest stops the job, and so does an archive that breaks off or
+    doesn't hold as many ``records`` as listed.
     """
 
     def number(urn: str | None) -> int | None:
@@ -136,8 +138,8 @@ def read_archives(archives: DataFrame, path: str) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = fs.FileSystem.from_uri(path)
         for batch in batches:
-            for name in batch["archive"]:
-                rows, size = [], 0
+            for name, records in zip(batch["archive"], batch["records"]):
+                rows, size, count = [], 0, 0
                 with store.open_input_stream(f"{folder}/{name}", compression=None) as source:
                     for fields, block in map(parse, members(source)):
                         http, _, payload = block.partition(b"\r\n\r\n")
@@ -150,13 +152,16 @@ def read_archives(archives: DataFrame, path: str) -> DataFrame:
                         refers_to = number(fields.get("WARC-Refers-To"))
                         rows.append((number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], kind, refers_to, length, digest.hex(), html))
                         size += len(payload)
-                        if size >= 8 * READ_BYTES:
+                        count += 1
+                        if size >= BATCH_BYTES:
                             yield _frame(rows)
                             rows, size = [], 0
+                if count != records:
+                    raise ValueError(f"{name} holds {count} records, not {records}")
                 yield _frame(rows)
 
     tasks = max(1, archives.count())
-    return archives.select("archive").repartition(tasks, "archive").mapInPandas(read, RECORD)
+    return archives.select("archive", "records").repartition(tasks, "archive").mapInPandas(read, RECORD)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
