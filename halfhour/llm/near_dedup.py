@@ -15,6 +15,7 @@ No bucket is expanded into all its pairs:
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -200,14 +201,16 @@ def confirm(groups: DataFrame, profiles: DataFrame, similarity: float) -> DataFr
 def components(links: DataFrame) -> DataFrame:
     """``doc_id, component`` of every document in ``links`` (``a, b``): the smallest id it is connected with.
 
-    Each round every document joins its smallest neighbour, and only the links between different groups go on, so
-    the links shrink quickly and the number of rounds grows with the logarithm of a component's width.
+    Each round puts the documents in a new random order, every document joins the first of its neighbours and itself,
+    and only the links between different groups go on. Whatever the ids, that leaves about half of a chain's groups, so
+    the number of rounds grows with the logarithm of a component's width.
     """
     edges = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     found = None
-    while True:
-        near = edges.select(F.col("a").alias("id"), F.col("a").alias("near")).union(edges.select("b", "a"))
-        joined = saved(near.groupBy("id").agg(F.min("near").alias("near")), "joined")
+    for turn in itertools.count():
+        near = edges.select(F.explode(F.array("a", "b")).alias("id"), F.array("a", "b").alias("both")).select("id", F.explode("both").alias("near"))
+        first = F.min(F.struct(F.xxhash64(F.lit(turn), "near").alias("order"), "near"))
+        joined = saved(near.groupBy("id").agg(first.alias("first")).select("id", "first.near"), "joined")
         if found is None:
             found = joined.select(F.col("id").alias("doc_id"), F.col("near").alias("component"))
         else:
@@ -217,7 +220,8 @@ def components(links: DataFrame) -> DataFrame:
         between = edges.join(low, "a").join(high, "b").where("a_near != b_near")
         edges = saved(between.select(F.least("a_near", "b_near").alias("a"), F.greatest("a_near", "b_near").alias("b")).distinct(), "links")
         if not edges.limit(1).count():
-            return found
+            smallest = found.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+            return found.join(smallest, "component").select("doc_id", F.col("smallest").alias("component"))
 
 
 def near_copies(docs: DataFrame, width: int = 5, similarity: float = SIMILARITY) -> DataFrame:

@@ -60,6 +60,36 @@ def test_shards_are_a_permutation(spark, tmp_path):
     assert all(v == list(range(len(v))) and len(v) in (14, 15) for v in slots.values())
 
 
+def test_copies_scatter_over_the_shards(spark, tmp_path):
+    docs = table(spark, [f"text {n}" for n in range(2000)])
+    got = sharding.write_shards(docs.union(docs), str(tmp_path / "shards"), bucket_bytes=2000).select("doc_id", "shard").collect()
+    places = {}
+    for row in got:
+        places.setdefault(row.doc_id, []).append(row.shard)
+    assert len(places) == 2000 and {len(p) for p in places.values()} == {2}
+    # By chance one pair in 16 shares a shard: 125, with a standard deviation of 11.
+    assert 70 < sum(a == b for a, b in places.values()) < 180
+
+
+def test_rows_without_ids_scatter(spark, tmp_path):
+    docs = table(spark, [f"text {n}" for n in range(500)]).withColumn("doc_id", language_id.F.lit(None).cast("long"))
+    first, again = (
+        sorted((r.shard, r.slot, r.text) for r in sharding.write_shards(docs, str(tmp_path / name), shards=3, bucket_bytes=500).collect())
+        for name in ("first", "again")
+    )
+    assert first == again and len({text for *_, text in first}) == 500
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    saved = near_dedup.saved
+    monkeypatch.setattr(near_dedup, "saved", lambda df, name: (rounds.append(name), saved(df, name))[1])
+    links = spark.range(5, 1005).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(3, 2), (2, 3), (1, 3)], "a long, b long"))
+    got = {r.doc_id: r.component for r in near_dedup.components(links).collect()}
+    assert got == {1: 1, 2: 1, 3: 1} | {n: 5 for n in range(5, 1006)}
+    assert rounds.count("joined") <= 15
+
+
 def test_near_copies_match_all_pairs(spark):
     base = words(1, 60)
     texts = [" ".join(base)] * 3 + [None, "", "one", "ONE", "one two"]
@@ -181,6 +211,20 @@ def test_archives_round_trip(spark, tmp_path):
         assert (got[n].record_type, got[n].refers_to, got[n].html) == (("revisit", 1, None) if n == 0 else ("response", None, text or ""))
 
 
+def test_damaged_archives_are_noticed(spark, tmp_path):
+    pages = spark.createDataFrame([(n, "http://h/", f"page {n}", None) for n in range(3)], "page_id long, url string, html string, refers_to long")
+    written = warc.write_archives(pages.coalesce(1), str(tmp_path))
+    file = tmp_path / written.first().archive
+    whole = file.read_bytes()
+    second = whole.index(b"\x1f\x8b\x08", 1)
+    for end in (second, second + 12, len(whole) - 1):  # at a record's end, just after it, and within the last
+        file.write_bytes(whole[:end])
+        with pytest.raises(Exception, match="holds 1 records, not 3|ends within a record"):
+            warc.read_archives(written, str(tmp_path)).collect()
+    file.write_bytes(whole)
+    assert warc.read_archives(written, str(tmp_path)).count() == 3
+
+
 def test_rows_with_one_page_id_keep_their_payloads(spark):
     first, second, only = ("<p>a</p>" * 300, "<p>b</p>" * 300, "<p>c</p>" * 300)
     rows = [(1, first), (1, second), (1, only), (2, first), (3, second)]
