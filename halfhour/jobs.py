@@ -17,7 +17,20 @@ from pyspark.sql import functions as F
 from halfhour.functions import clock
 from halfhour.operators import checks, intervals
 from halfhour.operators.latest import latest_rows
-from halfhour.plans import contracts, marts, price_forecast, price_levels, profiling, publish, requests, revisions, staging
+from halfhour.plans import (
+    contracts,
+    distinct_counts,
+    lineage,
+    marts,
+    price_forecast,
+    price_levels,
+    profiling,
+    publish,
+    requests,
+    revisions,
+    staging,
+    typical_days as day_types,
+)
 from halfhour.session import fresh_dir
 from halfhour.sources import archive
 from halfhour.sources import raw as raw_store
@@ -641,3 +654,20 @@ def forecast_at_price_creation(spark: SparkSession, folder: str) -> DataFrame:
 def price_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC date, the mean imbalance price and the price level it belongs to."""
     return price_levels.price_level_shifts(latest_imbalance(spark, folder))
+
+
+def typical_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve real days that best stand for all days of demand, wind and solar, and the nearest of them for each day."""
+    return day_types.typical_days(settled_demand(spark, folder))
+
+
+def value_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored response that supplied each half-hour's newest values."""
+    return lineage.value_lineage(lambda source: source_log(spark, folder, source))
+
+
+def distinct_payloads_trailing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per endpoint and landing date, estimated distinct payloads of the last 28 days, from one stored sketch a day."""
+    path = fresh_dir(spark, "payload-sketches")
+    distinct_counts.daily_sketches(all_logs(spark, folder)).write.parquet(path)
+    return distinct_counts.trailing(spark.read.parquet(path), days=28)
