@@ -1,4 +1,4 @@
-"""Run one job on a data folder: ``python -m halfhour <job> <folder> [--out PATH] [--show N]``.
+"""Run one job on a data folder: ``python -m halfhour <job> <folder> [--staging PATH] [--out PATH] [--show N]``.
 
 Without ``--out`` the first rows are printed; with it the result is written as Parquet. ``--list`` prints the
 available jobs with their one-line descriptions.
@@ -11,6 +11,7 @@ import inspect
 import sys
 
 from halfhour import jobs
+from halfhour.sources.tables import StagedFolder
 
 
 def available() -> dict[str, str]:
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="halfhour", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
+    parser.add_argument("--staging", help="folder of stored staging tables, read instead of parsing the logs")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -42,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"halfhour-{args.job}").getOrCreate()
-    df = getattr(jobs, args.job)(spark, args.folder)
+    folder = StagedFolder(args.folder, args.staging) if args.staging else args.folder
+    df = getattr(jobs, args.job)(spark, folder)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

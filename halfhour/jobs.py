@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a Spark session and a data folder and returns its result as a DataFrame.
 
 A data folder holds the input tables as ``<name>.parquet`` (see :mod:`halfhour.sources.tables`). Each job reads
-the whole tables it needs and composes the library's plans; nothing is collected to the driver. Jobs that
+the whole tables it needs and composes the library's plans; nothing is collected to the driver. Given a
+:class:`halfhour.sources.tables.StagedFolder`, jobs start from its stored staging tables instead of the logs. Jobs that
 store tables write them under the session's shared work folder (:mod:`halfhour.session`) and return what
 they read back.
 """
@@ -34,7 +35,7 @@ from halfhour.plans import (
 from halfhour.session import fresh_dir
 from halfhour.sources import archive
 from halfhour.sources import raw as raw_store
-from halfhour.sources.tables import all_logs, read_table, source_log
+from halfhour.sources.tables import StagedFolder, all_logs, read_table, source_log
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,8 @@ log = logging.getLogger(__name__)
 
 
 def _stage(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    if isinstance(folder, StagedFolder):
+        return publish.read_published(spark, {model: f"{folder.staging}/{model}"})[model]
     source, _ = staging.MODEL_ENDPOINTS[model]
     return staging.STAGING[model](source_log(spark, folder, source))
 

@@ -12,6 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from halfhour.sources.raw import LOGS, read_log, read_logs
 
 
+class StagedFolder(str):
+    """A data folder whose staging tables have been stored: jobs read them instead of parsing the logs.
+
+    It is the folder's path as a string, so it goes wherever a data folder does. ``staging`` is where
+    :func:`halfhour.plans.publish.publish_staging` stored the tables. They are as new as that run.
+    """
+
+    staging: str
+
+    def __new__(cls, path: str, staging: str) -> StagedFolder:
+        folder = super().__new__(cls, path)
+        folder.staging = staging
+        return folder
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
