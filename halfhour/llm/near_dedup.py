@@ -15,7 +15,6 @@ No bucket is expanded into all its pairs:
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -201,15 +200,15 @@ def confirm(groups: DataFrame, profiles: DataFrame, similarity: float) -> DataFr
 def components(links: DataFrame) -> DataFrame:
     """``doc_id, component`` of every document in ``links`` (``a, b``): the smallest id it is connected with.
 
-    Each round puts the documents in a new random order, every document joins the first of its neighbours and itself,
-    and only the links between different groups go on. Whatever the ids, that leaves about half of a chain's groups, so
-    the number of rounds grows with the logarithm of a component's width.
+    Documents have a random order. Each round every document joins the first of its neighbours and itself, and only the
+    links between different groups go on. Whatever the ids, that leaves about half of a chain's groups, so the number of
+    rounds grows with the logarithm of a component's width. A star takes two rounds, as its first document stays first.
     """
     edges = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     found = None
-    for turn in itertools.count():
+    while True:
         near = edges.select(F.explode(F.array("a", "b")).alias("id"), F.array("a", "b").alias("both")).select("id", F.explode("both").alias("near"))
-        first = F.min(F.struct(F.xxhash64(F.lit(turn), "near").alias("order"), "near"))
+        first = F.min(F.struct(F.xxhash64("near").alias("order"), "near"))
         joined = saved(near.groupBy("id").agg(first.alias("first")).select("id", "first.near"), "joined")
         if found is None:
             found = joined.select(F.col("id").alias("doc_id"), F.col("near").alias("component"))

@@ -88,6 +88,10 @@ def test_long_chains_take_few_rounds(spark, monkeypatch):
     got = {r.doc_id: r.component for r in near_dedup.components(links).collect()}
     assert got == {1: 1, 2: 1, 3: 1} | {n: 5 for n in range(5, 1006)}
     assert rounds.count("joined") <= 15
+    rounds.clear()
+    star = spark.range(1, 3001).where("id != 1500").selectExpr("id as a", "1500L as b")
+    assert {r.component for r in near_dedup.components(star).collect()} == {1}
+    assert rounds.count("joined") <= 3
 
 
 def test_near_copies_match_all_pairs(spark):
