@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfhour.llm.store import SPACES, saved
@@ -48,18 +48,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, epo
     return levels.select("source", "source_no", "source_rows", "source_size", target.alias("target"))
 
 
+def _position(seed: int) -> Column:
+    """A row's place in its source's random order. Rows without an id, or with a shared one, scatter by their texts."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+
+
 def mix(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, epochs: float = 2.0, seed: int = 17
 ) -> DataFrame:
     """How many words of each document the mixture takes.
 
-    Returns ``doc_id, source, size, source_size, target, taken``: words of the text, of its source, the source's
-    budget, and the words taken, repeats counted. Null and blank texts have no words and are never taken; null is
-    a source like any other. Ties of the hash are ordered by ``doc_id``, so reruns agree. Other columns are ignored.
+    Returns ``doc_id, source, size, source_size, target, taken, position``: words of the text, of its source, the
+    source's budget, the words taken, repeats counted, and the row's place in the source's random order. Null and blank
+    texts have no words and are never taken; null is a source like any other. Only rows alike in source, id and text tie,
+    so reruns agree. Other columns are ignored.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[^{SPACES}]+")).cast("long")
-    position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
-    sizes = saved(docs.select("doc_id", "source", words.alias("size"), position.alias("position")), "document-sizes")
+    sizes = saved(docs.select("doc_id", "source", words.alias("size"), _position(seed).alias("position")), "document-sizes")
     targets = saved(source_targets(sizes, weights, share, epochs), "source-targets")
 
     ranges = F.ceil(F.col("source_rows") / ROWS_PER_RANGE)
@@ -81,21 +86,23 @@ def mix(
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round(F.col("target") - whole * F.col("source_size")).cast("long")
     part = F.greatest(F.lit(0), F.least("size", rest - F.col("start")))
-    return summed.select(
-        "doc_id", "source", "size", "source_size", "target", (whole * F.col("size") + part).cast("long").alias("taken")
-    )
+    taken = (whole * F.col("size") + part).cast("long").alias("taken")
+    return summed.select("doc_id", "source", "size", "source_size", "target", taken, "position")
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     """The mixture itself: documents as often as it takes them, with the columns of ``docs``.
 
-    A document at its source's cut is shortened there, after a whole word. Rows that share a ``doc_id`` are taken
-    alike; a row without one can't be looked up and is left out. Takes the settings of :func:`mix`.
+    A document at its source's cut is shortened there, after a whole word. Rows alike in source, id and text are taken
+    alike; all others, those without a ``doc_id`` included, by themselves. Takes the settings of :func:`mix`.
     """
-    taken = mix(docs, **settings).where("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"])
+    row = ["doc_id", "source", "position"]
+    shares = mix(docs, seed=seed, **settings).where("taken > 0").groupBy(row).agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     pieces = F.split("record.text", f"(?<=[^{SPACES}])(?=[{SPACES}])")
     text = F.when(left >= F.col("size"), F.col("record.text")).otherwise(F.array_join(F.slice(pieces, 1, left.cast("int")), ""))
-    repeated = docs.select("doc_id", F.struct("*").alias("record")).join(taken, "doc_id").withColumn("copy", F.explode(copies))
+    records = docs.select("doc_id", "source", _position(seed).alias("position"), F.struct("*").alias("record"))
+    same_row = [records[name].eqNullSafe(shares[name]) for name in row]
+    repeated = records.join(shares, same_row).select("record", "size", "taken", F.explode(copies).alias("copy"))
     return repeated.select(F.col("record").withField("text", text).alias("record")).select("record.*")

@@ -88,6 +88,16 @@ def test_repeated_rows_are_mixed_alike(spark, docs):
     assert ids(mixing.mixed_documents(twice, share=2.0)) == {1: 4}
 
 
+def test_rows_without_or_with_shared_ids_are_mixed_by_themselves(spark):
+    rows = [(None, f"row {n} " + "word " * (n % 5), "web") for n in range(40)] + [(7, "one two", "web"), (7, "three", None), (None, None, "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    twice = mixing.mixed_documents(docs, share=2.0)
+    assert Counter(twice.collect()) == Counter({row: 2 for row in docs.where("text is not null").collect()})
+    once = mixing.mixed_documents(docs, share=0.5, weights=[1])
+    taken = mixing.mix(docs, share=0.5, weights=[1]).groupBy().sum("taken").first()[0]
+    assert sum(len(row.text.split()) for row in once.collect()) == taken > 0
+
+
 def test_one_row_for_each_document(spark, docs):
     items = spark.createDataFrame([], "item_id string, text string")
     results = {
