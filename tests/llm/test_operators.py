@@ -238,6 +238,31 @@ def test_rows_with_one_page_id_keep_their_payloads(spark):
     assert got == [(1, first, 2), (1, second, 3), (1, only, None), (2, first, None), (3, second, None)]
 
 
+def plain_targets(sizes, weights, share, epochs):
+    """Budgets by weight; whoever would get more than ``epochs`` times its size stops there, and the rest share again."""
+    weight = {source: weights[n % len(weights)] for n, source in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    left, open_sources, targets = share * sum(sizes.values()), set(sizes), {}
+    while open_sources:
+        level = left / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if level * weight[s] > epochs * sizes[s]}
+        targets |= {s: epochs * sizes[s] if full else level * weight[s] for s in full or open_sources}
+        left -= sum(epochs * sizes[s] for s in full)
+        open_sources = open_sources - full if full else set()
+    return targets
+
+
+@pytest.mark.parametrize("words_of", [{"a": 40, "b": 40, "c": 40, None: 40}, {"B": 3, "a": 90, "é": 200, "z": 7, None: 55}, {"a": 5, "b": 500}, {"a": 9}])
+def test_mixture_targets(spark, words_of):
+    # Documents of one to four words, so that cuts fall within some.
+    rows = [(source, "word " * min(4, n - at)) for source, n in words_of.items() for at in range(0, n, 4)]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, source string, text string")
+    want = plain_targets(words_of, (5, 2, 1), 1.5, 2.0)
+    got = mixing.mix(docs).collect()
+    assert len(got) == len(rows) and all(r.target == pytest.approx(want[r.source]) and 0 <= r.taken <= 2 * r.size for r in got)
+    for source, target in want.items():
+        assert abs(sum(r.taken for r in got if r.source == source) - target) <= 0.5
+
+
 def test_text_scores_prefer_familiar_texts(spark):
     texts = [" ".join(words(n, 50, "abcd")) for n in range(80)] + [" ".join(words(5, 50, "wxyz")), None]
     got = context_tree.score(table(spark, texts), language_id.F.col("doc_id") >= 70).orderBy("doc_id").collect()
